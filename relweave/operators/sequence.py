@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from relweave.session import materialize
+
 _BUCKET = "_seq_bucket"
 
 
@@ -41,12 +43,18 @@ def with_order_bucket(df: DataFrame, order_col: str, buckets: int | None = None,
 
 
 def prefix_sum(df: DataFrame, order_cols: list[str], weight: Column | str, out: str,
-               inclusive: bool = False, buckets: int | None = None) -> DataFrame:
+               inclusive: bool = False, buckets: int | None = None,
+               materialize_input: bool = True) -> DataFrame:
     """Add ``out``: the running sum of ``weight`` over all rows before this one in ``order_cols`` order.
 
     ``order_cols`` must order rows uniquely; the first of them must be
-    integral. With ``inclusive`` the row's own weight is included.
+    integral. With ``inclusive`` the row's own weight is included. The input is
+    read three times (range sizing, bucket totals, numbering); unless
+    ``materialize_input`` is False it is checkpointed first so the work behind
+    it runs once.
     """
+    if materialize_input:
+        df = materialize(df)
     weight_col = F.col(weight) if isinstance(weight, str) else weight
     x = with_order_bucket(df, order_cols[0], buckets).withColumn("_seq_w", weight_col.cast("long"))
     per_bucket = x.groupBy(_BUCKET).agg(F.sum("_seq_w").alias("_seq_bucket_sum"))
@@ -64,14 +72,15 @@ def prefix_sum(df: DataFrame, order_cols: list[str], weight: Column | str, out:
 
 
 def number_rows(df: DataFrame, order_cols: list[str], out: str, start: int | Column = 1,
-                buckets: int | None = None) -> DataFrame:
+                buckets: int | None = None, materialize_input: bool = True) -> DataFrame:
     """Add ``out``: 1-based position of the row in ``order_cols`` order, plus ``start - 1``.
 
     ``start`` may be a literal or a column (for example a high-water mark
     joined in), so new ids continue after existing ones.
     """
     start_col = start if isinstance(start, Column) else F.lit(int(start))
-    numbered = prefix_sum(df, order_cols, F.lit(1), "_seq_pos", inclusive=True, buckets=buckets)
+    numbered = prefix_sum(df, order_cols, F.lit(1), "_seq_pos", inclusive=True, buckets=buckets,
+                          materialize_input=materialize_input)
     return (numbered.withColumn(out, (F.col("_seq_pos") + start_col - F.lit(1)).cast("long"))
             .drop("_seq_pos"))
 

@@ -19,6 +19,7 @@ BASE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -69,3 +70,14 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     if not parent:
         parent = os.path.join(ensure_checkpoint_dir(spark), "relweave-work")
     return f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used before a result is read several times (for example sized first, then
+    numbered), so the work behind it runs once and a lost executor does not
+    replay the whole lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
