@@ -91,6 +91,22 @@ class SnapshotTable:
         self._fs.touch(f"{self.root}/v={version:06d}/{_MARKER}")
         return version
 
+    def has_version(self, version: int) -> bool:
+        return self._fs.exists(f"{self.root}/v={version:06d}/{_MARKER}")
+
+    def commit_version(self, version: int, frames: dict[str, DataFrame]) -> bool:
+        """Write ``frames`` as exactly ``version`` unless it is already committed; True if written.
+
+        Makes a replayed step (for example a micro-batch after a restart)
+        idempotent: a half-written folder of an uncommitted version is replaced.
+        """
+        if self.has_version(version):
+            return False
+        for name, df in frames.items():
+            df.write.mode("overwrite").parquet(self.path(version, name))
+        self._fs.touch(f"{self.root}/v={version:06d}/{_MARKER}")
+        return True
+
     def commit(self, df: DataFrame, name: str = "data") -> DataFrame:
         """Write ``df`` as the next version and return that version read back."""
         version = self.commit_many({name: df})
