@@ -7,13 +7,15 @@ writes the folder it reads, and several tables written in one commit (a table
 and its audit log) become visible together.
 
 ``AppendTable`` keeps deliveries as separate ``batch=<id>`` folders: loading a
-delivery writes only its own folder, earlier deliveries are never rewritten,
-and loading a delivery that is already committed changes nothing.
+delivery writes only its own folder (with its high-water marks, such as the
+largest id handed out), earlier deliveries are never rewritten, and loading a
+delivery that is already committed changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _MARKER = "_COMMITTED"
 
@@ -114,7 +116,12 @@ class SnapshotTable:
 
 
 class AppendTable:
-    """A table made of deliveries; each delivery is written once into ``batch=<id>``."""
+    """Tables made of deliveries; delivery ``batch`` writes its frames once into ``batch=<id>/<name>``.
+
+    All frames of a delivery become visible together with its marker, so a
+    delivery that failed half-way is simply written again, and one that is
+    committed is never rewritten.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -129,44 +136,42 @@ class AppendTable:
         return sorted(out)
 
     def has(self, batch: int) -> bool:
-        return batch in self.batches()
+        return self._fs.exists(f"{self.root}/batch={batch}/{_MARKER}")
 
-    def append(self, df: DataFrame, batch: int) -> bool:
-        """Write delivery ``batch`` unless it is already committed; True if written."""
+    def append(self, frames: dict[str, DataFrame], batch: int, marks: dict[str, int] | None = None) -> bool:
+        """Write delivery ``batch`` (and its high-water ``marks``) unless committed; True if written."""
         if self.has(batch):
             return False
         folder = f"{self.root}/batch={batch}"
-        df.write.mode("overwrite").parquet(f"{folder}/data")
+        for name, df in frames.items():
+            df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        if marks is not None:
+            self._fs.touch(f"{folder}/_marks.txt", "\n".join(f"{k}={int(v)}" for k, v in sorted(marks.items())))
         self._fs.touch(f"{folder}/{_MARKER}")
         return True
 
-    def read(self, batches: list[int] | None = None) -> DataFrame:
-        """All committed deliveries (or the listed ones), unioned."""
-        chosen = [b for b in self.batches() if batches is None or b in batches]
-        if not chosen:
-            raise FileNotFoundError(f"no committed delivery under {self.root}")
-        paths = [f"{self.root}/batch={b}/data" for b in chosen]
-        return self.spark.read.parquet(*paths)
-
-
-class Counters:
-    """Named high-water marks (for example the largest id handed out), one file per delivery."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.root = root.rstrip("/")
-        self._fs = _Fs(spark, self.root)
-
-    def save(self, batch: int, values: dict[str, int]) -> None:
-        text = "\n".join(f"{k}={int(v)}" for k, v in sorted(values.items()))
-        self._fs.touch(f"{self.root}/marks-{batch:06d}.txt", text)
-
-    def load(self, batch: int) -> dict[str, int] | None:
-        path = f"{self.root}/marks-{batch:06d}.txt"
+    def marks(self, batch: int) -> dict[str, int]:
+        """High-water marks stored with ``batch`` (empty when there are none)."""
+        path = f"{self.root}/batch={batch}/_marks.txt"
         if not self._fs.exists(path):
-            return None
+            return {}
         out = {}
         for line in self._fs.read_text(path).splitlines():
             if "=" in line:
                 k, v = line.split("=", 1)
                 out[k] = int(v)
         return out
+
+    def read(self, name: str, batches: list[int] | None = None, with_batch: str | None = None) -> DataFrame | None:
+        """Frame ``name`` of all committed deliveries (or the listed ones), unioned; None when there is none."""
+        chosen = [b for b in self.batches() if batches is None or b in batches]
+        frames = []
+        for b in chosen:
+            df = self.spark.read.parquet(f"{self.root}/batch={b}/{name}")
+            frames.append(df.withColumn(with_batch, F.lit(b)) if with_batch else df)
+        if not frames:
+            return None
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out

@@ -102,13 +102,42 @@ def attach_ids(rows: DataFrame, dim: DataFrame, key: list[str], id_col: str) ->
     return rows.join(renamed, cond, "left").drop(*[f"_d_{k}" for k in key])
 
 
-def build_store(records: DataFrame, k_start: int = 1, mention_start: int = 0) -> PublicationStore:
+@dataclass
+class PriorStore:
+    """What earlier deliveries left: their journals, authors, kept PMIDs and counters."""
+
+    journals: DataFrame
+    authors: DataFrame
+    pmids: DataFrame
+    records_kept: int
+    mentions: int
+
+
+def _anti_null_safe(rows: DataFrame, known: DataFrame, key: list[str]) -> DataFrame:
+    renamed = known.select(*[F.col(k).alias(f"_d_{k}") for k in key])
+    cond = None
+    for k in key:
+        c = F.col(k).eqNullSafe(F.col(f"_d_{k}"))
+        cond = c if cond is None else cond & c
+    return rows.join(renamed, cond, "left_anti")
+
+
+def build_store(records: DataFrame, prior: PriorStore | None = None) -> PublicationStore:
     """The four store tables from parsed records (``parse_article_records`` output).
 
-    ``k_start`` and ``mention_start`` continue numbering after an earlier
-    delivery (the next record number and the number of mentions so far).
+    With ``prior`` (earlier deliveries), records whose PMID was kept before
+    are repeats, record and mention numbers continue from the counters, and
+    journals and authors already known keep their ids; the returned tables
+    then hold only the new rows.
     """
     classified = classify_records(records)
+    if prior is not None:
+        seen = prior.pmids.select("PMID").distinct().withColumn("_seen", F.lit(True))
+        classified = classified.join(seen, "PMID", "left").withColumn(
+            "reason", F.when(F.col("reason").isNull() & F.col("_seen").isNotNull(), F.lit("repeat"))
+            .otherwise(F.col("reason"))).drop("_seen")
+    k_start = 1 + (prior.records_kept if prior else 0)
+    mention_start = prior.mentions if prior else 0
     kept = classified.filter(F.col("reason").isNull()).drop("reason")
     kept = number_rows(kept, ["record_id"], "k", start=k_start)
     kept = prefix_sum(kept, ["record_id"], F.size("authors"), "_before", materialize_input=False)
@@ -119,17 +148,62 @@ def build_store(records: DataFrame, k_start: int = 1, mention_start: int = 0) ->
                                F.col("pub_quarter").alias("Quarter"), "k")
     journals = first_by(journal_rows, JOURNAL_KEY, ["k"], keep=["k", "Year", "Month", "Quarter"] + JOURNAL_KEY) \
         .select(F.col("k").alias("JournalID"), "ISSN", "Title", "PubDate", "Year", "Month", "Quarter")
-    article_rows = kept.select("PMID", "k", F.col("article_title").alias("ArticleTitle"),
-                               F.col("journal_title").alias("Title"), F.col("issn").alias("ISSN"), "PubDate")
-    articles = attach_ids(article_rows, journals, JOURNAL_KEY, "JournalID").select("PMID", "JournalID", "ArticleTitle")
     mentions = mentions_of(kept)
     authors = (mentions.groupBy(*AUTHOR_KEY).agg(F.min("mention").alias("AuthorID"))
                .select("AuthorID", *AUTHOR_KEY))
-    article_authors = attach_ids(mentions, authors, AUTHOR_KEY, "AuthorID").select("PMID", "AuthorID").distinct()
+    all_journals, all_authors = journals, authors
+    if prior is not None:
+        journals = _anti_null_safe(journals, prior.journals, JOURNAL_KEY)
+        authors = _anti_null_safe(authors, prior.authors, AUTHOR_KEY)
+        all_journals = prior.journals.select(*journals.columns).unionByName(journals)
+        all_authors = prior.authors.select(*authors.columns).unionByName(authors)
+    article_rows = kept.select("PMID", "k", F.col("article_title").alias("ArticleTitle"),
+                               F.col("journal_title").alias("Title"), F.col("issn").alias("ISSN"), "PubDate")
+    articles = attach_ids(article_rows, all_journals, JOURNAL_KEY, "JournalID").select("PMID", "JournalID", "ArticleTitle")
+    article_authors = attach_ids(mentions, all_authors, AUTHOR_KEY, "AuthorID").select("PMID", "AuthorID").distinct()
     skipped = classified.filter(F.col("reason").isNotNull()).select("record_id", "PMID", "reason")
     return PublicationStore(articles, journals, authors, article_authors, skipped, kept)
 
 
+class PublicationDeliveries:
+    """The publication store fed by successive XML deliveries under ``root``.
+
+    Each delivery appends its new Articles, Journals, Authors and links, and
+    stores the record and mention counters it reached; earlier rows are
+    never rewritten and a committed delivery is not loaded twice.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        from relweave.operators.snapshots import AppendTable
+        self.store = AppendTable(spark, root)
+
+    def prior(self, batch: int) -> PriorStore | None:
+        earlier = [b for b in self.store.batches() if b < batch]
+        if not earlier:
+            return None
+        marks = self.store.marks(earlier[-1])
+        return PriorStore(self.store.read("Journals", earlier), self.store.read("Authors", earlier),
+                          self.store.read("Articles", earlier).select("PMID"),
+                          marks["records_kept"], marks["mentions"])
+
+    def load(self, records: DataFrame, batch: int) -> bool:
+        """Load parsed records as delivery ``batch``; False when it is already committed."""
+        if self.store.has(batch):
+            return False
+        prior = self.prior(batch)
+        new = build_store(records, prior)
+        counts = new.kept.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("authors")), F.lit(0))).first()
+        marks = {"records_kept": (prior.records_kept if prior else 0) + counts[0],
+                 "mentions": (prior.mentions if prior else 0) + counts[1]}
+        frames = dict(new.tables())
+        frames["skipped"] = new.skipped
+        self.store.append(frames, batch, marks)
+        return True
+
+    def table(self, name: str, with_batch: str | None = None) -> DataFrame:
+        return self.store.read(name, with_batch=with_batch)
+
+
 # --- fact tables and analyses ------------------------------------------------------------
 
 def coauthor_pairs(article_authors: DataFrame) -> DataFrame:
@@ -145,6 +219,33 @@ def coauthor_pairs(article_authors: DataFrame) -> DataFrame:
             .groupBy("author_a", "author_b").agg(F.count(F.lit(1)).alias("shared_articles")))
 
 
+def refresh_author_facts(facts: DataFrame, authors: DataFrame, article_authors: DataFrame,
+                         new_links: DataFrame) -> DataFrame:
+    """Author facts brought up to date after new links, recomputing only the authors they can affect.
+
+    Affected authors are those on the new links' articles and everyone who
+    shares an article with them; their facts are recomputed from all links of
+    the articles they are on. Other rows are kept. ``changed`` marks rows whose
+    values differ from ``facts`` or that are new.
+    """
+    on_new = new_links.select("AuthorID").distinct()
+    their_articles = article_authors.join(on_new, "AuthorID", "left_semi").select("PMID").distinct()
+    affected = article_authors.join(their_articles, "PMID", "left_semi").select("AuthorID").distinct()
+    affected_articles = article_authors.join(affected, "AuthorID", "left_semi").select("PMID").distinct()
+    local_links = article_authors.join(affected_articles, "PMID", "left_semi")
+    recomputed = author_facts(authors, local_links).join(affected, "AuthorID", "left_semi")
+    old = facts.select("AuthorID", *[F.col(c).alias(f"_old_{c}") for c in ["AuthorName", "NumArticles", "NumCoAuthors"]])
+    same = None
+    for c in ["AuthorName", "NumArticles", "NumCoAuthors"]:
+        e = F.col(c).eqNullSafe(F.col(f"_old_{c}"))
+        same = e if same is None else same & e
+    fresh = (recomputed.join(old, "AuthorID", "left")
+             .withColumn("changed", F.col("_old_NumArticles").isNull() | ~same)
+             .select("AuthorID", "AuthorName", "NumArticles", "NumCoAuthors", "changed"))
+    kept = facts.join(affected, "AuthorID", "left_anti").withColumn("changed", F.lit(False))
+    return kept.select(*fresh.columns).unionByName(fresh)
+
+
 def author_facts(authors: DataFrame, article_authors: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Per author with a link: display name, distinct articles, distinct co-authors.
 
@@ -299,3 +400,22 @@ def coauthor_components_job(spark: SparkSession, base: str) -> DataFrame:
 def pub_duplicate_pmids_job(spark: SparkSession, base: str) -> DataFrame:
     records = Tables(spark, base).article_xml
     return duplicate_pmids(records, parse_article_records(records))
+
+
+class AuthorFactDeltas:
+    """The author fact table kept as deltas: a full first version, then only the rows that changed."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        from relweave.operators.snapshots import AppendTable
+        self.store = AppendTable(spark, root)
+
+    def write(self, rows: DataFrame, batch: int) -> bool:
+        return self.store.append({"AuthorFacts": rows.select(*FACT_COLUMNS)}, batch)
+
+    def read(self) -> DataFrame:
+        """Current facts: per AuthorID the row of the latest delta that holds it."""
+        rows = self.store.read("AuthorFacts", with_batch="_batch").withColumn("_order", -F.col("_batch"))
+        return first_by(rows, ["AuthorID"], ["_order"], keep=FACT_COLUMNS)
+
+
+FACT_COLUMNS = ["AuthorID", "AuthorName", "NumArticles", "NumCoAuthors"]

@@ -372,3 +372,66 @@ v AS (SELECT rid_num, count(*) AS c, min(line_no) AS f FROM n GROUP BY rid_num,
 SELECT rid_num AS rid, CAST(sum(c) AS BIGINT) AS n_rows, count(*) AS n_versions, min(f) AS first_line_no
 FROM v GROUP BY rid_num HAVING sum(c) >= 2
 """
+
+
+# --- deliveries loaded one after another -----------------------------------------------------
+
+class StrikeDeliveries:
+    """Strike tables fed by successive CSV deliveries under ``root``.
+
+    Each delivery appends its new airports, its incidents, its rejects and the
+    rids it loaded; earlier deliveries are never rewritten. A rid loaded by an
+    earlier delivery makes a later row a duplicate (earlier deliveries hold
+    lower line numbers). Airports that match a known airport ignoring case keep
+    its id; new ones continue after the highest id so far, which is stored with
+    each delivery as a high-water mark. Loading a committed delivery again
+    changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        from relweave.operators.snapshots import AppendTable
+        self.spark = spark
+        self.store = AppendTable(spark, root)
+
+    def load(self, raw: DataFrame, batch: int) -> bool:
+        if self.store.has(batch):
+            return False
+        earlier = [b for b in self.store.batches() if b < batch]
+        start = max([self.store.marks(b).get("max_aid", 0) for b in earlier], default=0)
+        checked = check_reports(raw)
+        ranked = first_rows_per_rid(checked)
+        kept = ranked.filter("first")
+        duplicates = ranked.filter(~F.col("first"))
+        known_airports = self.store.read("airports", earlier)
+        loaded_rids = self.store.read("rids", earlier)
+        if loaded_rids is not None:
+            duplicates = duplicates.unionByName(kept.join(loaded_rids, "rid_num", "left_semi"))
+            kept = kept.join(loaded_rids, "rid_num", "left_anti")
+        kept = materialize(kept)
+        if known_airports is not None:
+            matched = with_airport_ids(kept, known_airports, "airport", "origin")
+            fresh = build_airports(matched.filter(F.col("aid").isNull()).drop("aid"), start=start + 1)
+        else:
+            fresh = build_airports(kept, start=start + 1)
+        fresh = materialize(fresh.select(*AIRPORT_COLUMNS))
+        all_airports = fresh if known_airports is None else known_airports.unionByName(fresh)
+        survivors = kept.filter(~is_military(F.col("airline")))
+        incidents = code_incidents(with_airport_ids(survivors, all_airports, "airport", "origin"))
+        rejects = (checked.filter(F.col("reason").isNotNull()).select("line_no", "rid", "reason")
+                   .unionByName(duplicates.select("line_no", "rid", F.lit("duplicate_rid").alias("reason")))
+                   .unionByName(kept.filter(is_military(F.col("airline")))
+                                .select("line_no", "rid", F.lit("military").alias("reason"))))
+        top = fresh.agg(F.max("aid")).first()[0]
+        self.store.append({"airports": fresh, "incidents": incidents, "rejects": rejects,
+                           "rids": kept.select("rid_num")}, batch,
+                          marks={"max_aid": max(start, top or 0)})
+        return True
+
+    def airports(self) -> DataFrame:
+        return self.store.read("airports", with_batch="batch")
+
+    def incidents(self) -> DataFrame:
+        return self.store.read("incidents")
+
+    def rejects(self) -> DataFrame:
+        return self.store.read("rejects")
