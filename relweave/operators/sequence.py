@@ -2,8 +2,9 @@
 
 ``row_number().over(Window.orderBy(k))`` moves every row into one task. The
 operators here split the order into ranges of the first order column
-(buckets), number rows inside each bucket with a partitioned window, and add
-the size of all earlier buckets, taken from a per-bucket count. The per-bucket
+(buckets with about equal row counts, from approximate quantiles), number rows
+inside each bucket with a partitioned window, and add the size of all earlier
+buckets, taken from a per-bucket count. The per-bucket
 table has one row per bucket, so its broadcast is bounded by the bucket count,
 not by the data. Results are deterministic: they depend only on the values of
 the order columns, never on partition layout or arrival order, so a retried
@@ -12,6 +13,7 @@ task recomputes the same numbers.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,17 +31,24 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
 
 def with_order_bucket(df: DataFrame, order_col: str, buckets: int | None = None,
                       name: str = _BUCKET) -> DataFrame:
-    """Add ``name``: the range bucket of integral ``order_col`` (equal-width ranges over min..max).
-
-    Needs one small aggregate (min and max) to size the ranges. Buckets follow
-    the order: every value in bucket b is below every value in bucket b + 1.
+    """Add ``name``: the range bucket of numeric ``order_col``.
+
+    Bucket bounds are approximate quantiles of the column (one small job that
+    returns at most ``buckets - 1`` values), so buckets hold about equal row
+    counts however the values are spread. The bucket is a non-decreasing
+    function of the value (a binary search over the bounds), so every value in
+    bucket b is at most every value in bucket b + 1, which is all the
+    numbering needs.
     """
     n = _bucket_count(df, buckets)
-    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
-    if lo is None:
-        return df.withColumn(name, F.lit(0).cast("long"))
-    width = max(1, (int(hi) - int(lo)) // n + 1)
-    return df.withColumn(name, F.expr(f"(`{order_col}` - ({int(lo)})) div {width}").cast("long"))
+    probabilities = [i / n for i in range(1, n)]
+    bounds = df.approxQuantile(order_col, probabilities, 1.0 / (10 * n)) if n > 1 else []
+    splits = [float("-inf")] + sorted({float(b) for b in bounds}) + [float("inf")]
+    keyed = df.withColumn("_seq_key", F.col(order_col).cast("double"))
+    if len(splits) == 2:
+        return keyed.withColumn(name, F.lit(0).cast("long")).drop("_seq_key")
+    bucketed = Bucketizer(splits=splits, inputCol="_seq_key", outputCol=name, handleInvalid="keep").transform(keyed)
+    return bucketed.withColumn(name, F.col(name).cast("long")).drop("_seq_key")
 
 
 def prefix_sum(df: DataFrame, order_cols: list[str], weight: Column | str, out: str,

@@ -23,7 +23,6 @@ from relweave.operators.checks import (check_report, missing_references, outside
                                        rows_with_duplicate_keys, rows_with_nulls)
 from relweave.operators.dedupe import first_by
 from relweave.operators.sequence import number_rows
-from relweave.operators.snapshots import SnapshotTable
 from relweave.plans import strikes
 from relweave.session import work_dir
 from relweave.sources.tables import Tables
@@ -55,15 +54,20 @@ class IncidentBatch:
 
 
 def add_incidents(requests: DataFrame, incidents: DataFrame, airports: DataFrame,
-                  as_of_year: int = AS_OF_YEAR) -> IncidentBatch:
-    """Validate requests, resolve or create airports, and number accepted incidents."""
+                  as_of_year: int = AS_OF_YEAR, max_rid: int | None = None,
+                  max_aid: int | None = None) -> IncidentBatch:
+    """Validate requests, resolve or create airports, and number accepted incidents.
+
+    ``max_rid`` and ``max_aid`` are the high-water marks of the tables; when
+    they are not given they are read from ``incidents`` and ``airports``.
+    """
     unique = requests.dropDuplicates(["request_id"])
     checked = unique.withColumn("reason", request_reason(as_of_year))
     rejects = checked.filter(F.col("reason").isNotNull()).select("request_id", "reason")
     accepted = checked.filter(F.col("reason").isNull())
 
-    high = incidents.agg(F.max("rid")).first()[0] or 0
-    top_aid = airports.agg(F.max("aid")).first()[0] or 0
+    high = max_rid if max_rid is not None else (incidents.agg(F.max("rid")).first()[0] or 0)
+    top_aid = max_aid if max_aid is not None else (airports.agg(F.max("aid")).first()[0] or 0)
 
     known = strikes.with_airport_ids(accepted, airports, "airport", "origin")
     unknown = known.filter(F.col("aid").isNull())
@@ -88,22 +92,6 @@ def add_incidents(requests: DataFrame, incidents: DataFrame, airports: DataFrame
     return IncidentBatch(coded, new_airports, rejects)
 
 
-def apply_incident_batch(table: SnapshotTable, requests: DataFrame, as_of_year: int = AS_OF_YEAR) -> IncidentBatch:
-    """Append a batch to the strike tables of ``table`` as one new version; return the batch."""
-    latest = table.latest()
-    incidents = table.read("incidents", latest)
-    airports = table.read("airports", latest)
-    batch = add_incidents(requests, incidents, airports, as_of_year)
-    table.commit_many({
-        "conditions": table.read("conditions", latest),
-        "airports": airports.unionByName(batch.new_airports.select(*strikes.AIRPORT_COLUMNS)),
-        "incidents": incidents.unionByName(batch.incidents.select(*strikes.INCIDENT_COLUMNS)),
-        "rejects": table.read("rejects", latest),
-        "request_rejects": batch.rejects,
-    })
-    return batch
-
-
 def integrity_report(incidents: DataFrame, airports: DataFrame) -> DataFrame:
     """Counts of incidents or airports breaking each rule of the star schema (all 0 when correct)."""
     lowered = airports.withColumn("_n", F.lower("airportName")).withColumn("_s", F.lower("state"))
@@ -126,12 +114,12 @@ def incident_batch_job(spark: SparkSession, base: str) -> tuple[strikes.StrikeLo
 
 
 def add_incidents_job(spark: SparkSession, base: str) -> DataFrame:
-    """Load the strike tables, apply the request batch as a new version, return the accepted incidents."""
+    """Load the strike tables, append the request batch to them, return the accepted incidents."""
     t = Tables(spark, base)
-    table = SnapshotTable(spark, work_dir(spark, "strikes"))
-    strikes.write_strike_load(strikes.load_strikes(t.strike_reports), table)
-    batch = apply_incident_batch(table, t.incident_requests)
-    return batch.incidents.select(*REQUEST_INCIDENT_COLUMNS)
+    store = strikes.StrikeDeliveries(spark, work_dir(spark, "strikes"))
+    store.load(t.strike_reports, 1)
+    store.apply_requests(t.incident_requests, 2)
+    return store.store.read("requests_applied", [2])
 
 
 def add_incident_rejects_job(spark: SparkSession, base: str) -> DataFrame:

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relweave.functions.text import double_apostrophes, month_quarter
@@ -59,10 +59,15 @@ def normalise_pub_dates(df: DataFrame) -> DataFrame:
 
 
 def classify_records(records: DataFrame) -> DataFrame:
-    """Parsed records with ``reason`` (null when kept): no_journal, no_title or repeat."""
-    first_kept = F.min(F.when(F.col("has_journal") & F.col("has_title"), F.col("record_id"))).over(
-        Window.partitionBy("PMID"))
-    return records.withColumn("_first", first_kept).withColumn(
+    """Parsed records with ``reason`` (null when kept): no_journal, no_title or repeat.
+
+    The first complete record per PMID is a partial aggregate joined back on
+    PMID (null-safe, so records without a PMID form one group).
+    """
+    complete = records.filter(F.col("has_journal") & F.col("has_title"))
+    firsts = complete.groupBy(F.col("PMID").alias("_pmid")).agg(F.min("record_id").alias("_first"))
+    joined = records.join(firsts, F.col("PMID").eqNullSafe(F.col("_pmid")), "left").drop("_pmid")
+    return joined.withColumn(
         "reason",
         F.when(~F.col("has_journal"), "no_journal").when(~F.col("has_title"), "no_title")
         .when(F.col("record_id") != F.col("_first"), "repeat")).drop("_first")

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relweave.functions.text import digits_only, first_token, parse_mdy, trim_space
@@ -98,10 +98,16 @@ def check_reports(raw: DataFrame) -> DataFrame:
 
 
 def first_rows_per_rid(checked: DataFrame) -> DataFrame:
-    """Passing rows flagged ``first`` when they hold the lowest ``line_no`` of their rid."""
+    """Passing rows flagged ``first`` when they hold the lowest ``line_no`` of their rid.
+
+    The lowest line per rid is a partial aggregate joined back on rid, so a rid
+    repeated on a large share of the rows is combined on the map side, and
+    adaptive execution splits its join partition.
+    """
     passing = checked.filter(F.col("reason").isNull())
-    first_line = F.min("line_no").over(Window.partitionBy("rid_num"))
-    return passing.withColumn("first", F.col("line_no") == first_line)
+    firsts = passing.groupBy("rid_num").agg(F.min("line_no").alias("_first_line"))
+    return (passing.join(firsts, "rid_num")
+            .withColumn("first", F.col("line_no") == F.col("_first_line")).drop("_first_line"))
 
 
 def build_airports(kept: DataFrame, start: int | Column = 1) -> DataFrame:
@@ -422,9 +428,36 @@ class StrikeDeliveries:
                    .unionByName(kept.filter(is_military(F.col("airline")))
                                 .select("line_no", "rid", F.lit("military").alias("reason"))))
         top = fresh.agg(F.max("aid")).first()[0]
+        high = survivors.agg(F.max("rid_num")).first()[0]
         self.store.append({"airports": fresh, "incidents": incidents, "rejects": rejects,
                            "rids": kept.select("rid_num")}, batch,
-                          marks={"max_aid": max(start, top or 0)})
+                          marks={"max_aid": max(start, top or 0), "max_rid": max(self._mark("max_rid", batch), high or 0)})
+        return True
+
+    def _mark(self, name: str, batch: int) -> int:
+        return max([self.store.marks(b).get(name, 0) for b in self.store.batches() if b < batch], default=0)
+
+    def apply_requests(self, requests: DataFrame, batch: int, as_of_year: int | None = None) -> bool:
+        """Append a batch of add-incident requests as delivery ``batch``: only the new rows are written."""
+        from relweave.plans import incidents as requests_job
+        if self.store.has(batch):
+            return False
+        earlier = [b for b in self.store.batches() if b < batch]
+        airports = self.store.read("airports", earlier)
+        incidents = self.store.read("incidents", earlier)
+        result = requests_job.add_incidents(
+            requests, incidents, airports, as_of_year or requests_job.AS_OF_YEAR,
+            max_rid=self._mark("max_rid", batch), max_aid=self._mark("max_aid", batch))
+        added = materialize(result.incidents.select(*requests_job.REQUEST_INCIDENT_COLUMNS))
+        new_airports = materialize(result.new_airports)
+        top = new_airports.agg(F.max("aid")).first()[0]
+        high = added.agg(F.max("rid")).first()[0]
+        self.store.append({"airports": new_airports.select(*AIRPORT_COLUMNS),
+                           "incidents": added.select(*INCIDENT_COLUMNS),
+                           "requests_applied": added, "new_airports": new_airports,
+                           "request_rejects": result.rejects}, batch,
+                          marks={"max_aid": max(self._mark("max_aid", batch), top or 0),
+                                 "max_rid": max(self._mark("max_rid", batch), high or 0)})
         return True
 
     def airports(self) -> DataFrame:
