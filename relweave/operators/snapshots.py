@@ -116,11 +116,13 @@ class SnapshotTable:
 
 
 class AppendTable:
-    """Tables made of deliveries; delivery ``batch`` writes its frames once into ``batch=<id>/<name>``.
+    """Tables made of deliveries, each table one folder partitioned by ``delivery``.
 
-    All frames of a delivery become visible together with its marker, so a
-    delivery that failed half-way is simply written again, and one that is
-    committed is never rewritten.
+    Delivery ``batch`` writes its frames once into ``<name>/delivery=<batch>``
+    and then drops a commit marker (with its high-water marks) under
+    ``_commits``. Readers take only committed deliveries, by partition
+    pruning, so a delivery that failed half-way is invisible and is simply
+    written again; a committed one is never rewritten.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -128,31 +130,33 @@ class AppendTable:
         self.root = root.rstrip("/")
         self._fs = _Fs(spark, self.root)
 
+    def _commit_path(self, batch: int) -> str:
+        return f"{self.root}/_commits/delivery={batch}"
+
     def batches(self) -> list[int]:
         out = []
-        for name in self._fs.children(self.root):
-            if name.startswith("batch=") and self._fs.exists(f"{self.root}/{name}/{_MARKER}"):
-                out.append(int(name[6:]))
+        for name in self._fs.children(f"{self.root}/_commits"):
+            if name.startswith("delivery=") and not name.endswith(".marks"):
+                out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
     def has(self, batch: int) -> bool:
-        return self._fs.exists(f"{self.root}/batch={batch}/{_MARKER}")
+        return self._fs.exists(self._commit_path(batch))
 
     def append(self, frames: dict[str, DataFrame], batch: int, marks: dict[str, int] | None = None) -> bool:
         """Write delivery ``batch`` (and its high-water ``marks``) unless committed; True if written."""
         if self.has(batch):
             return False
-        folder = f"{self.root}/batch={batch}"
         for name, df in frames.items():
-            df.write.mode("overwrite").parquet(f"{folder}/{name}")
-        if marks is not None:
-            self._fs.touch(f"{folder}/_marks.txt", "\n".join(f"{k}={int(v)}" for k, v in sorted(marks.items())))
-        self._fs.touch(f"{folder}/{_MARKER}")
+            df.write.mode("overwrite").parquet(f"{self.root}/{name}/delivery={batch}")
+        text = "\n".join(f"{k}={int(v)}" for k, v in sorted((marks or {}).items()))
+        self._fs.touch(f"{self._commit_path(batch)}.marks", text)
+        self._fs.touch(self._commit_path(batch))
         return True
 
     def marks(self, batch: int) -> dict[str, int]:
         """High-water marks stored with ``batch`` (empty when there are none)."""
-        path = f"{self.root}/batch={batch}/_marks.txt"
+        path = f"{self._commit_path(batch)}.marks"
         if not self._fs.exists(path):
             return {}
         out = {}
@@ -163,15 +167,14 @@ class AppendTable:
         return out
 
     def read(self, name: str, batches: list[int] | None = None, with_batch: str | None = None) -> DataFrame | None:
-        """Frame ``name`` of all committed deliveries (or the listed ones), unioned; None when there is none."""
+        """Frame ``name`` of the committed deliveries (all, or those listed); None when there is none."""
         chosen = [b for b in self.batches() if batches is None or b in batches]
-        frames = []
-        for b in chosen:
-            df = self.spark.read.parquet(f"{self.root}/batch={b}/{name}")
-            frames.append(df.withColumn(with_batch, F.lit(b)) if with_batch else df)
-        if not frames:
+        present = {int(c.split("=", 1)[1]) for c in self._fs.children(f"{self.root}/{name}") if c.startswith("delivery=")}
+        chosen = [b for b in chosen if b in present]
+        if not chosen:
             return None
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        df = (self.spark.read.option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}")
+              .filter(F.col("delivery").isin(chosen)))
+        if with_batch:
+            return df.withColumn(with_batch, F.col("delivery").cast("int")).drop("delivery")
+        return df.drop("delivery")

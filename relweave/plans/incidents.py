@@ -182,3 +182,24 @@ added AS (
 ADD_INCIDENTS_SQL = REQUEST_TABLES_SQL + "SELECT * FROM added"
 ADD_INCIDENT_REJECTS_SQL = REQUEST_TABLES_SQL + "SELECT request_id, reason FROM checked_req WHERE reason IS NOT NULL"
 ADD_INCIDENT_AIRPORTS_SQL = REQUEST_TABLES_SQL + "SELECT * FROM new_airports"
+
+INCIDENT_INTEGRITY_REPORT_SQL = ADD_INCIDENTS_SQL.replace("SELECT * FROM added", """
+, all_incidents AS (SELECT rid, origin, airline, aircraft, "flightPhase", altitude, conditions, warning FROM incidents
+                    UNION ALL
+                    SELECT rid, origin, airline, aircraft, "flightPhase", altitude, conditions, warning FROM added),
+all_airports AS (SELECT aid, "airportName", state FROM airports UNION ALL SELECT aid, "airportName", state FROM new_airports)
+SELECT 'not_null' AS "check", count(*) AS violations FROM all_incidents
+  WHERE rid IS NULL OR origin IS NULL OR airline IS NULL OR aircraft IS NULL OR altitude IS NULL
+     OR conditions IS NULL OR warning IS NULL
+UNION ALL SELECT 'unique_rid', count(*) FROM all_incidents WHERE rid IN (
+  SELECT rid FROM all_incidents GROUP BY rid HAVING count(*) > 1)
+UNION ALL SELECT 'origin_ref', count(*) FROM all_incidents
+  WHERE origin IS NOT NULL AND origin NOT IN (SELECT aid FROM all_airports WHERE aid IS NOT NULL)
+UNION ALL SELECT 'unique_airport', count(*) FROM all_airports a WHERE EXISTS (
+  SELECT 1 FROM (SELECT lower("airportName") AS n, lower(state) AS s FROM all_airports GROUP BY 1, 2
+                 HAVING count(*) > 1) d
+  WHERE d.n = lower(a."airportName") AND d.s = lower(a.state))
+UNION ALL SELECT 'phase_domain', count(*) FROM all_incidents
+  WHERE "flightPhase" IS NOT NULL AND "flightPhase" NOT IN ('takeoff', 'landing', 'inflight', 'unknown')
+UNION ALL SELECT 'conditions_ref', count(*) FROM all_incidents WHERE conditions IS NULL OR conditions NOT IN (1, 2, 3)
+""")

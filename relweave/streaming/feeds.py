@@ -7,9 +7,9 @@ batch job over the whole input whatever the arrival order.
 * Incident requests: rids and new airport ids are numbered in request order,
   so each micro-batch recomputes the batch job over the logged requests.
 * Author feed: authors are independent of each other, so a micro-batch
-  recomputes only the authors it touches, from their full history, and
-  replaces their rows in the authors table and their audit entries. Audit ids
-  (1, 2, 3... in change order) are assigned when the log is read.
+  recomputes only the authors it touches, from their full history, and writes
+  their new rows, audit entries and rejects as a delta. Audit ids (1, 2, 3...
+  in change order) are assigned when the log is read.
 """
 
 from __future__ import annotations
@@ -17,40 +17,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relweave.operators.snapshots import SnapshotTable
+from relweave.operators.snapshots import AppendTable, SnapshotTable
+from relweave.session import materialize
 from relweave.plans import authors as A
 from relweave.plans import incidents as I
 from relweave.plans import strikes
 
 
-def _previous(table: SnapshotTable, version: int) -> int | None:
-    earlier = [v for v in table.versions() if v < version]
-    return earlier[-1] if earlier else None
-
-
 class IncidentRequestStream:
-    """Applies incident requests arriving on a stream to loaded strike tables."""
+    """Applies incident requests arriving on a stream to loaded strike tables.
+
+    New distinct requests are appended to a request log (one delta per
+    batch); the outputs are recomputed from the log, because rids follow
+    request order, and committed as the batch's version.
+    """
 
     def __init__(self, spark: SparkSession, root: str, incidents: DataFrame, airports: DataFrame,
                  as_of_year: int = I.AS_OF_YEAR):
         self.spark = spark
-        self.table = SnapshotTable(spark, root)
+        self.log = AppendTable(spark, f"{root.rstrip('/')}/log")
+        self.table = SnapshotTable(spark, f"{root.rstrip('/')}/out")
         self.incidents, self.airports, self.as_of_year = incidents, airports, as_of_year
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         if self.table.has_version(version):
             return
-        prev = _previous(self.table, version)
+        earlier = [b for b in self.log.batches() if b < version]
         arrived = batch.dropDuplicates(["request_id"])
-        if prev is None:
-            log = arrived
-        else:
-            old = self.table.read("requests", prev)
-            log = old.unionByName(arrived.join(old.select("request_id"), "request_id", "left_anti"))
-        result = I.add_incidents(log, self.incidents, self.airports, self.as_of_year)
+        old = self.log.read("requests", earlier) if earlier else None
+        new = arrived if old is None else arrived.join(old.select("request_id"), "request_id", "left_anti")
+        self.log.append({"requests": new}, version)
+        logged = self.log.read("requests", [b for b in self.log.batches() if b <= version])
+        result = I.add_incidents(logged, self.incidents, self.airports, self.as_of_year)
         self.table.commit_version(version, {
-            "requests": log,
             "incidents": result.incidents.select(*I.REQUEST_INCIDENT_COLUMNS),
             "new_airports": result.new_airports,
             "rejects": result.rejects})
@@ -66,49 +66,52 @@ class IncidentRequestStream:
 
 
 class AuthorChangeStream:
-    """Upserts the author feed arriving on a stream into the authors table and its audit log."""
+    """Upserts the author feed arriving on a stream into the authors table and its audit log.
+
+    State is kept as per-batch deltas: the new distinct changes, and for each
+    author the batch touches its recomputed row (with a presence flag, so a
+    deleted author is a tombstone), audit entries and rejects. The current
+    value for an author is the one of the latest batch that touched it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.table = SnapshotTable(spark, root)
+        self.store = AppendTable(spark, root)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if self.table.has_version(version):
+        delivery = batch_id + 1
+        if self.store.has(delivery):
             return
-        prev = _previous(self.table, version)
+        earlier = [b for b in self.store.batches() if b < delivery]
         arrived = batch.dropDuplicates(["change_id"])
-        if prev is None:
-            new, log = arrived, arrived
-            authors_kept = entries_kept = rejects_kept = None
-        else:
-            old_log = self.table.read("log", prev)
-            new = arrived.join(old_log.select("change_id"), "change_id", "left_anti")
-            log = old_log.unionByName(new)
-            touched = new.select("aid").distinct()
-            authors_kept = self.table.read("authors", prev).join(touched, "aid", "left_anti")
-            entries_kept = self.table.read("entries", prev).join(touched, "aid", "left_anti")
-            rejects_kept = self.table.read("rejects", prev).join(touched, "aid", "left_anti")
-        history = log.join(new.select("aid").distinct(), "aid", "left_semi")
-        classified = A.classify_changes(history)
-        authors = A.current_authors(classified)
-        entries = A.audit_entries(classified.withColumn("_aid", F.col("aid"))).join(
-            classified.select("change_id", "aid"), "change_id")
+        old_log = self.store.read("log", earlier) if earlier else None
+        new = arrived if old_log is None else arrived.join(old_log.select("change_id"), "change_id", "left_anti")
+        new = materialize(new)
+        touched = new.select("aid").distinct()
+        history = new if old_log is None else old_log.join(touched, "aid", "left_semi").unionByName(new)
+        classified = materialize(A.classify_changes(history))
+        present = A.current_authors(classified).withColumn("present", F.lit(True))
+        rows = touched.join(present, "aid", "left").select(
+            "aid", "name", "email", "affiliation", F.coalesce("present", F.lit(False)).alias("present"))
+        entries = A.audit_entries(classified).join(classified.select("change_id", "aid"), "change_id")
         rejects = A.change_rejects(classified)
-        if authors_kept is not None:
-            authors = authors_kept.unionByName(authors)
-            entries = entries_kept.unionByName(entries)
-            rejects = rejects_kept.unionByName(rejects)
-        self.table.commit_version(version, {"log": log, "authors": authors, "entries": entries, "rejects": rejects})
+        self.store.append({"log": new, "authors": rows, "entries": entries, "rejects": rejects,
+                           "touched": touched}, delivery)
+
+    def _latest_per_author(self, name: str) -> DataFrame:
+        """Rows of ``name`` from, for each author, the latest batch that touched that author."""
+        touched = self.store.read("touched", with_batch="_d")
+        last = touched.groupBy("aid").agg(F.max("_d").alias("_d"))
+        return self.store.read(name, with_batch="_d").join(last, ["aid", "_d"], "left_semi").drop("_d")
 
     def authors(self) -> DataFrame:
-        return self.table.read("authors").select(*A.AUTHOR_COLUMNS)
+        return self._latest_per_author("authors").filter("present").select(*A.AUTHOR_COLUMNS)
 
     def audit_log(self) -> DataFrame:
-        return A.number_audit(self.table.read("entries").drop("aid"))
+        return A.number_audit(self._latest_per_author("entries").drop("aid"))
 
     def rejects(self) -> DataFrame:
-        return self.table.read("rejects")
+        return self._latest_per_author("rejects")
 
 
 def loaded_strike_tables(spark: SparkSession, raw: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:

@@ -1,17 +1,21 @@
 """Strike reports as a stream: upsert incidents by rid and keep running monthly counts.
 
-State after each micro-batch (a snapshot version per batch):
+The state is a set of per-micro-batch deltas (``AppendTable``), so a batch
+writes only what it changes and never rewrites earlier state:
 
-* ``best``: per rid, the passing raw row with the lowest ``line_no`` seen so
-  far (military rows included: the purge applies to the chosen row);
+* ``best``: for each rid the batch touches, the passing raw row with the
+  lowest ``line_no`` seen so far (military rows included: the purge applies to
+  the chosen row). The current row of a rid is the one of its latest delta.
 * ``quarantine``: rows that fail a row rule, and rows that lose their rid to a
-  row with a lower ``line_no``;
-* ``monthly``: incident counts per (year, month), kept by deltas: when a rid's
-  chosen row changes, its old contribution is subtracted and the new one added.
-
-The incident table with airport spellings and the airport dimension are
-derived from ``best`` with the same rules as the batch load, so the final
-result does not depend on the order in which rows arrived.
+  row with a lower ``line_no``.
+* ``monthly``: (year, month, +1/-1) changes of the incident counts: when a
+  rid's chosen row changes, its old contribution is withdrawn and the new one
+  added. The counts are the sums of these changes.
+
+A micro-batch is committed under its batch id; a batch replayed after a
+restart finds its commit and is skipped. The incident table with airport
+spellings is derived from the current rows with the rules of the batch load,
+so it does not depend on the order in which rows arrived.
 """
 
 from __future__ import annotations
@@ -20,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relweave.operators.dedupe import first_by
-from relweave.operators.snapshots import SnapshotTable
+from relweave.operators.snapshots import AppendTable
 from relweave.plans import strikes
+from relweave.session import materialize
 
 _KEEP = ["line_no", "rid_num", "rid"] + [c for c in strikes.LOAD_COLUMNS if c != "rid"]
 
@@ -34,64 +39,64 @@ def _contribution(rows: DataFrame, sign: int) -> DataFrame:
         F.year("_d").alias("year"), F.month("_d").alias("month"), F.lit(sign).cast("long").alias("delta"))
 
 
+def latest_rows(deltas: DataFrame | None, key: str) -> DataFrame | None:
+    """The row of each key from its latest delta (deltas carry ``_delivery``)."""
+    if deltas is None:
+        return None
+    ordered = deltas.withColumn("_order", -F.col("_delivery"))
+    cols = [c for c in deltas.columns if c != "_delivery"]
+    return first_by(ordered, [key], ["_order"], keep=cols)
+
+
 class StrikeStreamState:
-    """Versioned state of the strike stream under ``root``."""
+    """Delta state of the strike stream under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.table = SnapshotTable(spark, root)
-
-    def _previous(self, version: int) -> dict[str, DataFrame] | None:
-        earlier = [v for v in self.table.versions() if v < version]
-        if not earlier:
-            return None
-        v = earlier[-1]
-        return {n: self.table.read(n, v) for n in ("best", "quarantine", "monthly")}
+        self.store = AppendTable(spark, root)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if self.table.has_version(version):
+        delivery = batch_id + 1
+        if self.store.has(delivery):
             return
-        prev = self._previous(version)
+        earlier = [b for b in self.store.batches() if b < delivery]
         checked = strikes.check_reports(batch)
         failed = checked.filter(F.col("reason").isNotNull()).select("line_no", "rid", "reason")
-        passing = checked.filter(F.col("reason").isNull()).select(*_KEEP)
-        if prev is None:
-            old_best = passing.limit(0)
-            quarantine = failed
-            monthly = self.spark.createDataFrame([], "year int, month int, num_incidents long")
-        else:
-            old_best, quarantine, monthly = prev["best"], prev["quarantine"].unionByName(failed), prev["monthly"]
+        passing = materialize(checked.filter(F.col("reason").isNull()).select(*_KEEP))
         touched = passing.select("rid_num").distinct()
-        old_rows = old_best.join(touched, "rid_num", "left_semi")
-        candidates = old_rows.unionByName(passing)
-        chosen = first_by(candidates, ["rid_num"], ["line_no"], keep=_KEEP)
-        new_best = old_best.join(touched, "rid_num", "left_anti").unionByName(chosen)
+        history = self.store.read("best", earlier, with_batch="_delivery") if earlier else None
+        old_rows = None
+        if history is not None:
+            old_rows = latest_rows(history.join(touched, "rid_num", "left_semi"), "rid_num")
+        candidates = passing if old_rows is None else old_rows.select(*_KEEP).unionByName(passing)
+        chosen = materialize(first_by(candidates, ["rid_num"], ["line_no"], keep=_KEEP))
         losers = candidates.join(chosen.select("line_no"), "line_no", "left_anti").select(
             "line_no", "rid", F.lit("duplicate_rid").alias("reason"))
-        replaced = old_rows.join(chosen.select("line_no"), "line_no", "left_anti")
-        added = chosen.join(old_rows.select("line_no"), "line_no", "left_anti")
-        deltas = _contribution(replaced, -1).unionByName(_contribution(added, 1))
-        monthly = (monthly.select("year", "month", F.col("num_incidents").alias("delta"))
-                   .unionByName(deltas).groupBy("year", "month")
-                   .agg(F.sum("delta").cast("long").alias("num_incidents"))
-                   .filter(F.col("num_incidents") != 0))
-        self.table.commit_version(version, {"best": new_best, "quarantine": quarantine.unionByName(losers),
-                                            "monthly": monthly})
+        if old_rows is None:
+            deltas = _contribution(chosen, 1)
+        else:
+            replaced = old_rows.join(chosen.select("line_no"), "line_no", "left_anti")
+            added = chosen.join(old_rows.select("line_no"), "line_no", "left_anti")
+            deltas = _contribution(replaced, -1).unionByName(_contribution(added, 1))
+        self.store.append({"best": chosen, "quarantine": failed.unionByName(losers), "monthly": deltas}, delivery)
 
     def best(self) -> DataFrame:
-        return self.table.read("best")
+        return latest_rows(self.store.read("best", with_batch="_delivery"), "rid_num")
 
     def monthly_counts(self) -> DataFrame:
-        return self.table.read("monthly").select(
+        counts = self.store.read("monthly").groupBy("year", "month").agg(F.sum("delta").cast("long").alias("num_incidents"))
+        return counts.filter(F.col("num_incidents") != 0).select(
             F.col("year").cast("int"), F.col("month").cast("int"), "num_incidents")
 
     def quarantine(self) -> DataFrame:
-        return self.table.read("quarantine")
+        """Rows that give no incident: rule failures, lost repeats, and chosen rows of military flights."""
+        military = self.best().filter(strikes.is_military(F.col("airline"))).select(
+            "line_no", "rid", F.lit("military").alias("reason"))
+        return self.store.read("quarantine").unionByName(military)
 
     def incidents_by_name(self) -> DataFrame:
         """Incidents of the current state with airport spellings instead of ids."""
-        best = self.best()
+        best = materialize(self.best())
         airports = strikes.build_airports(best)
         survivors = best.filter(~strikes.is_military(F.col("airline")))
         coded = strikes.code_incidents(strikes.with_airport_ids(survivors, airports, "airport", "origin"))

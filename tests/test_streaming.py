@@ -26,7 +26,7 @@ def test_strike_stream_restart(spark, tmp_path):
     stream = file_stream(spark, str(tmp_path / "in"), raw.schema, files_per_batch=1)
     query = stream.writeStream.foreachBatch(state.handle).option("checkpointLocation", ckpt) \
         .trigger(processingTime="0 seconds").start()
-    while not state.table.versions():
+    while not state.store.batches():
         query.awaitTermination(0.5)
     query.stop()
     run_batches(file_stream(spark, str(tmp_path / "in"), raw.schema, files_per_batch=1), state.handle, ckpt)
