@@ -152,7 +152,9 @@ FROM hr_staff WHERE birth_date IS NOT NULL
 
 
 def bonus_sums_job(spark: SparkSession, base: str) -> DataFrame:
-    return bonus_sums(Tables(spark, base).hr_staff)
+    """Register the bonus totals as the temporary view ``bonus_sums`` and return the view."""
+    bonus_sums(Tables(spark, base).hr_staff).createOrReplaceTempView("bonus_sums")
+    return spark.table("bonus_sums")
 
 
 def high_earner_count_job(spark: SparkSession, base: str) -> DataFrame:

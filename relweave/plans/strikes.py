@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relweave.functions.text import digits_only, first_token, parse_mdy, trim_space
+from relweave.operators.changes import delete_where
 from relweave.operators.dedupe import first_by
 from relweave.operators.sequence import number_rows
 from relweave.operators.snapshots import SnapshotTable
@@ -159,7 +160,7 @@ def load_strikes(raw: DataFrame) -> StrikeLoad:
     ranked = first_rows_per_rid(checked)
     kept = ranked.filter("first")
     airports = build_airports(kept)
-    survivors = kept.filter(~is_military(F.col("airline")))
+    survivors = delete_where(kept, is_military(F.col("airline")))
     incidents = code_incidents(with_airport_ids(survivors, airports, "airport", "origin"))
     rejects = (checked.filter(F.col("reason").isNotNull()).select("line_no", "rid", "reason")
                .unionByName(ranked.filter(~F.col("first")).select("line_no", "rid", F.lit("duplicate_rid").alias("reason")))

@@ -73,11 +73,13 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` as Parquet into a new folder of the shared work area and continue from that copy.
 
     Used before a result is read several times (for example sized first, then
-    numbered), so the work behind it runs once and a lost executor does not
-    replay the whole lineage.
+    numbered), so the work behind it runs once, later passes read only the
+    columns they need, and a lost executor does not replay the whole lineage.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
