@@ -424,3 +424,33 @@ def catalog_required_values_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     names = sorted({table for table, _ in REQUIRED_CATALOG_COLUMNS})
     return catalog_required_values({n: getattr(t, n) for n in names})
+
+
+def customer_spend(customers: DataFrame, invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per customer with invoices: invoices, invoices with lines, and the total over their distinct lines.
+
+    Line totals are aggregated per invoice first (one row per invoice), then per
+    customer, so the join never fans out lines.
+    """
+    totals = invoice_totals(lines).select("invoice_id", "Total")
+    per_invoice = invoices.select("invoice_id", "customer_id").join(totals, "invoice_id", "left")
+    per_customer = per_invoice.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("num_invoices"), F.count("Total").alias("num_invoices_with_lines"),
+        F.sum("Total").alias("total_spent"))
+    return customers.select("customer_id", "last_name", "country").join(per_customer, "customer_id")
+
+
+CUSTOMER_SPEND_SQL = """
+WITH l AS (SELECT DISTINCT * FROM invoice_lines),
+t AS (SELECT invoice_id, sum(unit_price * quantity) AS total FROM l GROUP BY invoice_id),
+p AS (SELECT i.customer_id, count(*) AS num_invoices, count(t.total) AS num_invoices_with_lines,
+             sum(t.total) AS total_spent
+      FROM store_invoices i LEFT JOIN t ON t.invoice_id = i.invoice_id GROUP BY i.customer_id)
+SELECT c.customer_id, c.last_name, c.country, p.num_invoices, p.num_invoices_with_lines, p.total_spent
+FROM store_customers c JOIN p ON p.customer_id = c.customer_id
+"""
+
+
+def customer_spend_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return customer_spend(t.store_customers, t.store_invoices, t.invoice_lines)

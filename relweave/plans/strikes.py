@@ -469,3 +469,30 @@ class StrikeDeliveries:
 
     def rejects(self) -> DataFrame:
         return self.store.read("rejects")
+
+
+def phase_damage_rates(raw: DataFrame) -> DataFrame:
+    """Per loaded flight-phase group: incidents, incidents whose report says damage, and the share.
+
+    Uses the rows the load keeps as incidents (first row per rid, military
+    purged), so the counts agree with the incidents table.
+    """
+    ranked = first_rows_per_rid(check_reports(raw))
+    kept = delete_where(ranked.filter("first"), is_military(F.col("airline")))
+    damaged = F.coalesce(F.col("damage") == "Caused damage", F.lit(False))
+    return (kept.groupBy(flight_phase_group(F.col("flight_phase")).alias("flightPhase"))
+            .agg(F.count(F.lit(1)).alias("num_incidents"),
+                 F.sum(damaged.cast("long")).alias("num_damaged"))
+            .withColumn("damage_rate", F.col("num_damaged") / F.col("num_incidents")))
+
+
+def phase_damage_rates_job(spark: SparkSession, base: str) -> DataFrame:
+    return phase_damage_rates(Tables(spark, base).strike_reports)
+
+
+PHASE_DAMAGE_RATES_SQL = STRIKE_TABLES_SQL + """
+, d AS (SELECT k.rid_num, coalesce(k.damage = 'Caused damage', false) AS damaged FROM kept k)
+SELECT i."flightPhase", count(*) AS num_incidents, CAST(sum(CAST(d.damaged AS BIGINT)) AS BIGINT) AS num_damaged,
+       sum(CAST(d.damaged AS BIGINT)) / count(*) AS damage_rate
+FROM incidents i JOIN d ON d.rid_num = i.rid GROUP BY i."flightPhase"
+"""
