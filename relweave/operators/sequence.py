@@ -51,33 +51,44 @@ def with_order_bucket(df: DataFrame, order_col: str, buckets: int | None = None,
     return bucketed.withColumn(name, F.col(name).cast("long")).drop("_seq_key")
 
 
-def prefix_sum(df: DataFrame, order_cols: list[str], weight: Column | str, out: str,
-               inclusive: bool = False, buckets: int | None = None,
-               materialize_input: bool = True) -> DataFrame:
-    """Add ``out``: the running sum of ``weight`` over all rows before this one in ``order_cols`` order.
+def prefix_sums(df: DataFrame, order_cols: list[str], sums: dict[str, tuple[Column | str, bool]],
+                buckets: int | None = None, materialize_input: bool = True) -> DataFrame:
+    """Add running sums over all rows before this one in ``order_cols`` order, several in one pass.
 
-    ``order_cols`` must order rows uniquely; the first of them must be
-    integral. With ``inclusive`` the row's own weight is included. The input is
-    read three times (range sizing, bucket totals, numbering); unless
-    ``materialize_input`` is False it is checkpointed first so the work behind
-    it runs once.
+    ``sums`` maps an output name to ``(weight, inclusive)``; with ``inclusive``
+    the row's own weight counts. ``order_cols`` must order rows uniquely; the
+    first of them must be numeric. The input is read three times (range
+    sizing, bucket totals, numbering); unless ``materialize_input`` is False it
+    is staged first so the work behind it runs once.
     """
     if materialize_input:
         df = materialize(df)
-    weight_col = F.col(weight) if isinstance(weight, str) else weight
-    x = with_order_bucket(df, order_cols[0], buckets).withColumn("_seq_w", weight_col.cast("long"))
-    per_bucket = x.groupBy(_BUCKET).agg(F.sum("_seq_w").alias("_seq_bucket_sum"))
-    offsets = per_bucket.select(
-        _BUCKET,
-        (F.coalesce(F.sum("_seq_bucket_sum").over(Window.orderBy(_BUCKET)), F.lit(0))
-         - F.coalesce(F.col("_seq_bucket_sum"), F.lit(0))).alias("_seq_offset"))
-    frame_end = Window.currentRow if inclusive else -1
-    inner = (Window.partitionBy(_BUCKET).orderBy(*order_cols)
-             .rowsBetween(Window.unboundedPreceding, frame_end))
-    return (x.withColumn("_seq_inner", F.coalesce(F.sum("_seq_w").over(inner), F.lit(0)))
-            .join(F.broadcast(offsets), _BUCKET)
-            .withColumn(out, (F.col("_seq_offset") + F.col("_seq_inner")).cast("long"))
-            .drop(_BUCKET, "_seq_w", "_seq_inner", "_seq_offset"))
+    x = with_order_bucket(df, order_cols[0], buckets)
+    names = list(sums)
+    for i, name in enumerate(names):
+        weight = sums[name][0]
+        x = x.withColumn(f"_seq_w{i}", (F.col(weight) if isinstance(weight, str) else weight).cast("long"))
+    per_bucket = x.groupBy(_BUCKET).agg(*[F.sum(f"_seq_w{i}").alias(f"_seq_t{i}") for i in range(len(names))])
+    ordered = Window.orderBy(_BUCKET)
+    offsets = per_bucket.select(_BUCKET, *[
+        (F.coalesce(F.sum(f"_seq_t{i}").over(ordered), F.lit(0)) - F.coalesce(F.col(f"_seq_t{i}"), F.lit(0)))
+        .alias(f"_seq_o{i}") for i in range(len(names))])
+    inner = Window.partitionBy(_BUCKET).orderBy(*order_cols)
+    for i, name in enumerate(names):
+        frame = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow if sums[name][1] else -1)
+        x = x.withColumn(f"_seq_i{i}", F.coalesce(F.sum(f"_seq_w{i}").over(frame), F.lit(0)))
+    x = x.join(F.broadcast(offsets), _BUCKET)
+    for i, name in enumerate(names):
+        x = x.withColumn(name, (F.col(f"_seq_o{i}") + F.col(f"_seq_i{i}")).cast("long"))
+    helpers = [_BUCKET] + [f"_seq_{k}{i}" for i in range(len(names)) for k in ("w", "i", "o")]
+    return x.drop(*helpers)
+
+
+def prefix_sum(df: DataFrame, order_cols: list[str], weight: Column | str, out: str,
+               inclusive: bool = False, buckets: int | None = None,
+               materialize_input: bool = True) -> DataFrame:
+    """Add ``out``: the running sum of ``weight`` over all rows before this one in ``order_cols`` order."""
+    return prefix_sums(df, order_cols, {out: (weight, inclusive)}, buckets, materialize_input)
 
 
 def number_rows(df: DataFrame, order_cols: list[str], out: str, start: int | Column = 1,

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from relweave.functions.text import double_apostrophes, month_quarter
 from relweave.operators.dedupe import first_by
 from relweave.operators.graph import min_label_components
-from relweave.operators.sequence import number_rows, prefix_sum
+from relweave.operators.sequence import prefix_sums
 from relweave.operators.snapshots import SnapshotTable
 from relweave.session import materialize, work_dir
 from relweave.sources.tables import Tables
@@ -144,10 +144,10 @@ def build_store(records: DataFrame, prior: PriorStore | None = None) -> Publicat
     k_start = 1 + (prior.records_kept if prior else 0)
     mention_start = prior.mentions if prior else 0
     kept = classified.filter(F.col("reason").isNull()).drop("reason")
-    kept = number_rows(kept, ["record_id"], "k", start=k_start)
-    kept = prefix_sum(kept, ["record_id"], F.size("authors"), "_before", materialize_input=False)
-    kept = materialize(normalise_pub_dates(kept.withColumn("mention_base", F.col("_before") + F.lit(mention_start))
-                                           .drop("_before")))
+    kept = prefix_sums(kept, ["record_id"], {"_pos": (F.lit(1), True), "_before": (F.size("authors"), False)})
+    kept = materialize(normalise_pub_dates(
+        kept.withColumn("k", F.col("_pos") + F.lit(k_start - 1))
+        .withColumn("mention_base", F.col("_before") + F.lit(mention_start)).drop("_pos", "_before")))
     journal_rows = kept.select(F.col("journal_title").alias("Title"), F.col("issn").alias("ISSN"), "PubDate",
                                F.col("pub_year").alias("Year"), F.col("pub_month").alias("Month"),
                                F.col("pub_quarter").alias("Quarter"), "k")
