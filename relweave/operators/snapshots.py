@@ -176,5 +176,7 @@ class AppendTable:
         df = (self.spark.read.option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}")
               .filter(F.col("delivery").isin(chosen)))
         if with_batch:
-            return df.withColumn(with_batch, F.col("delivery").cast("int")).drop("delivery")
+            delivery = F.col("delivery").cast("int")
+            return df.withColumn("delivery", delivery) if with_batch == "delivery" else \
+                df.withColumn(with_batch, delivery).drop("delivery")
         return df.drop("delivery")
