@@ -82,7 +82,7 @@ WHERE customer_id IS NOT NULL
 """
 
 
-def approx_distinct_buyers_per_state(invoices: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_buyers_per_state(invoices: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Invoices and estimated distinct customers per billing (country, state).
 
     The estimate is HyperLogLog++ (``approx_count_distinct``) with relative
