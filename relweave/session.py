@@ -46,18 +46,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the cluster.
 
     A cluster names it in ``spark.checkpoint.dir``; that value is used as is.
-    Only when it is unset (a local session, a test) is a fresh local folder
-    created and registered.
+    Only a local session without one (a test, a notebook) gets a fresh local
+    folder; on a cluster a missing setting is an error, since a folder on one
+    machine is not visible to the executors.
     """
     sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on the shared file system")
         configured = tempfile.mkdtemp(prefix="relweave-ckpt-")
     sc.setCheckpointDir(configured)
-    return sc._jsc.sc().getCheckpointDir().get()
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
