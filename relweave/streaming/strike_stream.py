@@ -11,6 +11,9 @@ writes only what it changes and never rewrites earlier state:
 * ``monthly``: (year, month, +1/-1) changes of the incident counts: when a
   rid's chosen row changes, its old contribution is withdrawn and the new one
   added. The counts are the sums of these changes.
+* ``airports``: airport keys (name and state ignoring case) in the batch in
+  which they were first seen. Their ids and spellings follow the smallest rid
+  and are derived when the incidents are read.
 
 A micro-batch is committed under its batch id; a batch replayed after a
 restart finds its commit and is skipped. The incident table with airport
@@ -78,7 +81,14 @@ class StrikeStreamState:
             replaced = old_rows.join(chosen.select("line_no"), "line_no", "left_anti")
             added = chosen.join(old_rows.select("line_no"), "line_no", "left_anti")
             deltas = _contribution(replaced, -1).unionByName(_contribution(added, 1))
-        self.store.append({"best": chosen, "quarantine": failed.unionByName(losers), "monthly": deltas}, delivery)
+        keys = chosen.select(F.lower("airport").alias("name_key"), F.lower("origin").alias("state_key"),
+                             "airport", "origin", "rid_num")
+        first_seen = first_by(keys, ["name_key", "state_key"], ["rid_num"], keep=["airport", "origin"])
+        known = self.store.read("airports", earlier) if earlier else None
+        if known is not None:
+            first_seen = first_seen.join(known.select("name_key", "state_key"), ["name_key", "state_key"], "left_anti")
+        self.store.append({"best": chosen, "quarantine": failed.unionByName(losers), "monthly": deltas,
+                           "airports": first_seen}, delivery)
 
     def best(self) -> DataFrame:
         return latest_rows(self.store.read("best", with_batch="_delivery"), "rid_num")
@@ -88,6 +98,10 @@ class StrikeStreamState:
         return counts.filter(F.col("num_incidents") != 0).select(
             F.col("year").cast("int"), F.col("month").cast("int"), "num_incidents")
 
+    def airports_seen(self) -> DataFrame:
+        """Airport keys with the batch that first saw them (``seen_in``)."""
+        return self.store.read("airports", with_batch="seen_in")
+
     def quarantine(self) -> DataFrame:
         """Rows that give no incident: rule failures, lost repeats, and chosen rows of military flights."""
         military = self.best().filter(strikes.is_military(F.col("airline"))).select(

@@ -50,3 +50,17 @@ def test_author_stream(spark, tmp_path):
     want = A.apply_author_changes(changes)
     assert normalise(stream_state.authors().collect()) == normalise(want.authors.collect())
     assert normalise(stream_state.audit_log().collect()) == normalise(want.audit_log.collect())
+
+
+def test_strike_stream_airports_seen(spark, tmp_path):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    raw = spark.read.parquet(os.path.join(base, "strike_reports.parquet"))
+    stage(raw, str(tmp_path / "in"), 3)
+    state = StrikeStreamState(spark, str(tmp_path / "state"))
+    run_batches(file_stream(spark, str(tmp_path / "in"), raw.schema, files_per_batch=1), state.handle,
+                str(tmp_path / "ckpt"))
+    seen = state.airports_seen()
+    assert seen.count() == seen.select("name_key", "state_key").distinct().count()
+    assert seen.count() == S.load_strikes(raw).airports.count()
+    quarantined = state.quarantine().count()
+    assert quarantined + state.incidents_by_name().count() == raw.count()
