@@ -138,9 +138,14 @@ DEFAULT_AS_OF = _dt.datetime(2026, 1, 1)
 
 
 def average_staff_age(staff: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Mean age in whole 365-day years at ``as_of`` (ages truncated before averaging)."""
-    micros = F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros(F.col("birth_date").cast("timestamp"))
-    age = (micros / F.lit(1_000_000) / F.lit(SECONDS_PER_YEAR)).cast("long")
+    """Mean age in whole 365-day years at ``as_of`` (ages truncated before averaging).
+
+    Both times are wall-clock times without a zone, so the difference does not
+    depend on the session time zone.
+    """
+    as_of_ntz = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
+    seconds = F.timestamp_diff("SECOND", F.col("birth_date").cast("timestamp_ntz"), as_of_ntz)
+    age = (seconds / F.lit(SECONDS_PER_YEAR)).cast("long")
     return (staff.filter(F.col("birth_date").isNotNull())
             .agg(F.avg(age).alias("average_age")))
 
