@@ -16,7 +16,9 @@ writes only what it changes and never rewrites earlier state:
   and are derived when the incidents are read.
 
 A micro-batch is committed under its batch id; a batch replayed after a
-restart finds its commit and is skipped. The incident table with airport
+restart finds its commit and is skipped. ``compact`` (also every
+``compact_every`` batches) writes the current chosen rows as a base, so
+reading the state scans the base and only the deltas after it. The incident table with airport
 spellings is derived from the current rows with the rules of the batch load,
 so it does not depend on the order in which rows arrived.
 """
@@ -27,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relweave.operators.dedupe import first_by
-from relweave.operators.snapshots import AppendTable
+from relweave.operators.snapshots import AppendTable, SnapshotTable
 from relweave.plans import strikes
 from relweave.session import materialize
 
@@ -54,9 +56,35 @@ def latest_rows(deltas: DataFrame | None, key: str) -> DataFrame | None:
 class StrikeStreamState:
     """Delta state of the strike stream under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int | None = None):
         self.spark = spark
         self.store = AppendTable(spark, root)
+        self.base = SnapshotTable(spark, f"{root.rstrip('/')}/_base")
+        self.compact_every = compact_every
+
+    def _history(self, deliveries: list[int]) -> DataFrame | None:
+        """Chosen rows of the listed deliveries, starting from the latest compacted base they cover."""
+        if not deliveries:
+            return None
+        top = max(deliveries)
+        covered = [v for v in self.base.versions() if v <= top]
+        parts = []
+        if covered:
+            parts.append(self.base.read("best", covered[-1]).withColumn("_delivery", F.lit(covered[-1])))
+            deliveries = [d for d in deliveries if d > covered[-1]]
+        if deliveries:
+            parts.append(self.store.read("best", deliveries, with_batch="_delivery"))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def compact(self) -> bool:
+        """Write the current chosen rows as a base, so later reads skip the deltas before it."""
+        done = self.store.batches()
+        if not done or self.base.has_version(done[-1]):
+            return False
+        return self.base.commit_version(done[-1], {"best": self.best()})
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         delivery = batch_id + 1
@@ -67,7 +95,7 @@ class StrikeStreamState:
         failed = checked.filter(F.col("reason").isNotNull()).select("line_no", "rid", "reason")
         passing = materialize(checked.filter(F.col("reason").isNull()).select(*_KEEP))
         touched = passing.select("rid_num").distinct()
-        history = self.store.read("best", earlier, with_batch="_delivery") if earlier else None
+        history = self._history(earlier)
         old_rows = None
         if history is not None:
             old_rows = latest_rows(history.join(touched, "rid_num", "left_semi"), "rid_num")
@@ -89,9 +117,11 @@ class StrikeStreamState:
             first_seen = first_seen.join(known.select("name_key", "state_key"), ["name_key", "state_key"], "left_anti")
         self.store.append({"best": chosen, "quarantine": failed.unionByName(losers), "monthly": deltas,
                            "airports": first_seen}, delivery)
+        if self.compact_every and delivery % self.compact_every == 0:
+            self.compact()
 
     def best(self) -> DataFrame:
-        return latest_rows(self.store.read("best", with_batch="_delivery"), "rid_num")
+        return latest_rows(self._history(self.store.batches()), "rid_num")
 
     def monthly_counts(self) -> DataFrame:
         counts = self.store.read("monthly").groupBy("year", "month").agg(F.sum("delta").cast("long").alias("num_incidents"))

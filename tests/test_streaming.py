@@ -64,3 +64,22 @@ def test_strike_stream_airports_seen(spark, tmp_path):
     assert seen.count() == S.load_strikes(raw).airports.count()
     quarantined = state.quarantine().count()
     assert quarantined + state.incidents_by_name().count() == raw.count()
+
+
+def test_strike_stream_compaction(spark, tmp_path):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    raw = spark.read.parquet(os.path.join(base, "strike_reports.parquet"))
+    first, second = raw.filter(F.col("line_no") % 2 == 0), raw.filter(F.col("line_no") % 2 == 1)
+    stage(first, str(tmp_path / "in" / "a"), 2)
+    state = StrikeStreamState(spark, str(tmp_path / "state"), compact_every=2)
+    ckpt = str(tmp_path / "ckpt")
+    run_batches(file_stream(spark, str(tmp_path / "in" / "*"), raw.schema, files_per_batch=1), state.handle, ckpt)
+    assert state.base.versions() == [2]
+    stage(second, str(tmp_path / "in" / "b"), 3)
+    run_batches(file_stream(spark, str(tmp_path / "in" / "*"), raw.schema, files_per_batch=1), state.handle, ckpt)
+    batch = S.load_strikes(raw)
+    names = batch.airports.select(F.col("aid").alias("origin"), "airportName", "state")
+    want = batch.incidents.join(names, "origin").drop("origin")
+    assert normalise(state.incidents_by_name().select(*want.columns).collect()) == normalise(want.collect())
+    assert state.compact() and state.base.versions()[-1] == state.store.batches()[-1]
+    assert normalise(state.incidents_by_name().select(*want.columns).collect()) == normalise(want.collect())
