@@ -72,11 +72,47 @@ class AuthorChangeStream:
     author the batch touches its recomputed row (with a presence flag, so a
     deleted author is a tombstone), audit entries and rejects. The current
     value for an author is the one of the latest batch that touched it.
+    ``compact`` (also every ``compact_every`` batches) writes the current
+    values as a base, so reads scan the base and the later deltas only. The
+    change log itself stays complete: a late change of an author replays that
+    author's history.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int | None = None):
         self.spark = spark
         self.store = AppendTable(spark, root)
+        self.base = SnapshotTable(spark, f"{root.rstrip('/')}/_base")
+        self.compact_every = compact_every
+
+    def _read(self, name: str) -> DataFrame | None:
+        """Rows of ``name`` tagged ``_d``: the latest compacted base, then the deltas after it."""
+        batches = self.store.batches()
+        covered = [v for v in self.base.versions() if batches and v <= batches[-1]]
+        parts = []
+        if covered:
+            parts.append(self.base.read(name, covered[-1]).withColumn("_d", F.lit(covered[-1])))
+            batches = [b for b in batches if b > covered[-1]]
+        if batches:
+            deltas = self.store.read(name, batches, with_batch="_d")
+            if deltas is not None:
+                parts.append(deltas)
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def compact(self) -> bool:
+        """Write the current authors, entries and rejects as a base; later reads skip older deltas."""
+        done = self.store.batches()
+        if not done or self.base.has_version(done[-1]):
+            return False
+        return self.base.commit_version(done[-1], {
+            "touched": self._read("touched").select("aid").distinct(),
+            "authors": self._latest_per_author("authors"),
+            "entries": self._latest_per_author("entries"),
+            "rejects": self._latest_per_author("rejects")})
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         delivery = batch_id + 1
@@ -97,12 +133,13 @@ class AuthorChangeStream:
         rejects = A.change_rejects(classified)
         self.store.append({"log": new, "authors": rows, "entries": entries, "rejects": rejects,
                            "touched": touched}, delivery)
+        if self.compact_every and delivery % self.compact_every == 0:
+            self.compact()
 
     def _latest_per_author(self, name: str) -> DataFrame:
         """Rows of ``name`` from, for each author, the latest batch that touched that author."""
-        touched = self.store.read("touched", with_batch="_d")
-        last = touched.groupBy("aid").agg(F.max("_d").alias("_d"))
-        return self.store.read(name, with_batch="_d").join(last, ["aid", "_d"], "left_semi").drop("_d")
+        last = self._read("touched").groupBy("aid").agg(F.max("_d").alias("_d"))
+        return self._read(name).join(last, ["aid", "_d"], "left_semi").drop("_d")
 
     def authors(self) -> DataFrame:
         return self._latest_per_author("authors").filter("present").select(*A.AUTHOR_COLUMNS)
@@ -111,7 +148,7 @@ class AuthorChangeStream:
         return A.number_audit(self._latest_per_author("entries").drop("aid"))
 
     def rejects(self) -> DataFrame:
-        return self._latest_per_author("rejects")
+        return self._latest_per_author("rejects").select("change_id", "aid", "reason")
 
 
 def loaded_strike_tables(spark: SparkSession, raw: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:

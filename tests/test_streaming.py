@@ -83,3 +83,22 @@ def test_strike_stream_compaction(spark, tmp_path):
     assert normalise(state.incidents_by_name().select(*want.columns).collect()) == normalise(want.collect())
     assert state.compact() and state.base.versions()[-1] == state.store.batches()[-1]
     assert normalise(state.incidents_by_name().select(*want.columns).collect()) == normalise(want.collect())
+
+
+def test_author_stream_compaction(spark, tmp_path):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    changes = spark.read.parquet(os.path.join(base, "author_changes.parquet"))
+    first, second = changes.filter(F.col("change_id") % 3 != 0), changes.filter(F.col("change_id") % 3 == 0)
+    stage(first, str(tmp_path / "in" / "a"), 2)
+    stream_state = AuthorChangeStream(spark, str(tmp_path / "state"), compact_every=2)
+    ckpt = str(tmp_path / "ckpt")
+    run_batches(file_stream(spark, str(tmp_path / "in" / "*"), changes.schema, files_per_batch=1),
+                stream_state.handle, ckpt)
+    assert stream_state.base.versions() == [2]
+    stage(second, str(tmp_path / "in" / "b"), 2)
+    run_batches(file_stream(spark, str(tmp_path / "in" / "*"), changes.schema, files_per_batch=1),
+                stream_state.handle, ckpt)
+    want = A.apply_author_changes(changes)
+    assert normalise(stream_state.authors().collect()) == normalise(want.authors.collect())
+    assert normalise(stream_state.audit_log().collect()) == normalise(want.audit_log.collect())
+    assert normalise(stream_state.rejects().collect()) == normalise(want.rejects.collect())
