@@ -81,8 +81,12 @@ def materialize(df):
     Used before a result is read several times (for example sized first, then
     numbered), so the work behind it runs once, later passes read only the
     columns they need, and a lost executor does not replay the whole lineage.
+    The copy is removed when the application ends, so results that are still
+    lazy can be read until then and a finished job leaves only its tables.
     """
     spark = df.sparkSession
     path = work_dir(spark, "stage")
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop)
+    return spark.read.schema(df.schema).parquet(path)
