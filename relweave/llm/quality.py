@@ -47,7 +47,7 @@ _CLASSES[3, [ord(c) for c in "#$%&*+/<=>@[\\]^_`{|}~"]] = 1
 def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(features of all lines, line lengths, first line of each text and the end)."""
     parts, lengths, counts = [], [], []
-    for first, last, words, offsets, begins in text_groups(texts):
+    for first, last, words, spans, _ in text_groups(texts):
         data = b"\n".join(texts[first:last])
         codes = np.frombuffer(data + b"\n", dtype=np.uint8)
         ends = np.flatnonzero(codes == 10)
@@ -55,7 +55,7 @@ def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
         size = (ends - starts).astype(np.float32)
         shares = [np.diff(np.concatenate([[0], np.cumsum(row[codes] > 0)[ends]])) / (size + USUAL_CHARS)
                   for row in _CLASSES]
-        at = np.searchsorted(offsets, np.append(starts, len(codes)))
+        at = np.searchsorted(spans[0], np.append(starts, len(codes)))
         n_words = np.diff(at)
         again = np.zeros(len(words) + 1)
         again[2:] = np.cumsum((words[1:] == words[:-1]) | np.append(False, words[2:] == words[:-2])) if len(words) > 1 else 0

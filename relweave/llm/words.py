@@ -48,9 +48,9 @@ def _between(running: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: in
 
 
 def hash_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Values and start offsets of the words of ``data``, worked through in blocks that end between words."""
+    """Values and spans (starts, ends) of the words of ``data``, worked through in blocks that end between words."""
     codes = np.frombuffer(data, dtype=np.uint8)
-    hashes, offsets, at = [], [], 0
+    hashes, spans, at = [], [], 0
     while at < len(codes):
         end = min(at + BLOCK_BYTES, len(codes))
         while end < len(codes) and not _IS_SPACE[codes[end - 1]]:
@@ -62,11 +62,11 @@ def hash_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = edges[0::2], edges[1::2]
         hashes.append(_between(_running(_BYTE_VALUES[block], _BASES[0]), starts, ends, _BASES[0]))
-        offsets.append(starts + at)
+        spans.append(np.stack([starts, ends]) + at)
         at = end
     if not hashes:
-        return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
-    return np.concatenate(hashes), np.concatenate(offsets)
+        return np.empty(0, dtype=np.uint64), np.empty((2, 0), dtype=np.int64)
+    return np.concatenate(hashes), np.concatenate(spans, axis=1)
 
 
 def hash_windows(words: np.ndarray, length: int) -> np.ndarray:
@@ -79,14 +79,14 @@ def hash_windows(words: np.ndarray, length: int) -> np.ndarray:
 
 
 def text_groups(texts: list[bytes]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Hash texts in groups of about a block: (first, last, word values, word starts, first word of each text and the end)."""
+    """Hash texts in groups of about a block: (first, last, word values, word spans, first word of each text and the end)."""
     first = 0
     while first < len(texts):
         last, size = first, 0
         while last < len(texts) and (last == first or size + len(texts[last]) <= BLOCK_BYTES):
             size += len(texts[last]) + 1
             last += 1
-        words, offsets = hash_words(b" ".join(texts[first:last]))
+        words, spans = hash_words(b" ".join(texts[first:last]))
         begins = np.cumsum([0, *(len(t) + 1 for t in texts[first:last])])
-        yield first, last, words, offsets, np.searchsorted(offsets, begins)
+        yield first, last, words, spans, np.searchsorted(spans[0], begins)
         first = last
