@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relweave.llm.sampling import held_out
-from relweave.llm.words import text_groups
+from relweave.llm.words import slices, text_groups
 from relweave.session import materialize
 from relweave.sources.tables import read_table
 
@@ -44,6 +44,8 @@ CONTEXTS = 256
 CONTEXT_BITS = np.uint64(255)
 END = np.uint64(0xE11D5A3C90B7F400)
 SINGLE_SEATS = 32
+#: Bytes of text that a task counts, and looks up, at a time.
+COUNT_BYTES, SCORE_BYTES = 16 << 20, 2 << 20
 CELLS = "part int, cells array<long>, counts array<long>"
 SCORES = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double"
 
@@ -75,7 +77,7 @@ def _part_bounds(cells: np.ndarray, bits: int) -> np.ndarray:
 
 def _count(bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 0, COUNT_BYTES)):
             cells, counts = np.unique(token_cells([t or b"" for t in batch.column(0).to_pylist()])[0], return_counts=True)
             bounds = pa.array(_part_bounds(cells, bits).astype(np.int32))
             yield pa.record_batch([pa.array(np.arange(1 << bits, dtype=np.int32)),
@@ -296,7 +298,7 @@ class Model:
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row = TaskContext.get().partitionId() << 36
-            for batch in batches:
+            for batch in (part for whole in batches for part in slices(whole, 2, SCORE_BYTES)):
                 n = batch.num_rows
                 cells, begins = token_cells([t or b"" for t in batch.column(2).to_pylist()])
                 owner = np.repeat(np.arange(n), np.diff(begins))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 _RANDOM = np.random.Generator(np.random.PCG64(20240229))
 _BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -90,3 +91,15 @@ def text_groups(texts: list[bytes]) -> Iterator[tuple[int, int, np.ndarray, np.n
         begins = np.cumsum([0, *(len(t) + 1 for t in texts[first:last])])
         yield first, last, words, spans, np.searchsorted(spans[0], begins)
         first = last
+
+
+def slices(batch: pa.RecordBatch, column: int, limit: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows whose values in a binary ``column`` have at most ``limit`` bytes (or one longer row)."""
+    sizes = [len(v.as_buffer() or b"") if v.is_valid else 0 for v in batch.column(column)]
+    first = size = 0
+    for i, n in enumerate(sizes):
+        if i > first and size + n > limit:
+            yield batch.slice(first, i - first)
+            first, size = i, 0
+        size += n
+    yield batch.slice(first)
