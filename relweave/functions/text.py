@@ -40,11 +40,6 @@ def double_apostrophes(col: Column) -> Column:
     return F.replace(col, F.lit("'"), F.lit("''"))
 
 
-def like_escape(word: str) -> str:
-    """``%word%`` with LIKE wildcards in ``word`` escaped."""
-    return "%" + word.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_") + "%"
-
-
 # Three-letter month names, in calendar order, for the quarter rule.
 MONTH_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 

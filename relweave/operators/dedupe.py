@@ -26,8 +26,3 @@ def first_by(df: DataFrame, keys: list[str | object], order_cols: list[str],
     key_names = [k if isinstance(k, str) else f"_k{i}" for i, k in enumerate(keys)]
     out_keys = [k for k in key_names if k not in keep]
     return agg.select(*out_keys, *[F.col("_best._row")[c].alias(c) for c in keep])
-
-
-def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
-    """Collapse rows that repeat a key and are promised to be copies of each other."""
-    return df.dropDuplicates([key])

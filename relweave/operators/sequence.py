@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from relweave.session import materialize
 
 _BUCKET = "_seq_bucket"
+SAMPLE_ROWS = 200_000
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
@@ -33,16 +34,19 @@ def with_order_bucket(df: DataFrame, order_col: str, buckets: int | None = None,
                       name: str = _BUCKET) -> DataFrame:
     """Add ``name``: the range bucket of numeric ``order_col``.
 
-    Bucket bounds are approximate quantiles of the column (one small job that
-    returns at most ``buckets - 1`` values), so buckets hold about equal row
-    counts however the values are spread. The bucket is a non-decreasing
+    Bucket bounds are quantiles of a sample of about ``SAMPLE_ROWS`` values, so
+    buckets hold about equal row counts however the values are spread, and
+    finding them costs the same for any number of buckets. The bucket is a non-decreasing
     function of the value (a binary search over the bounds), so every value in
     bucket b is at most every value in bucket b + 1, which is all the
     numbering needs.
     """
     n = _bucket_count(df, buckets)
-    probabilities = [i / n for i in range(1, n)]
-    bounds = df.approxQuantile(order_col, probabilities, 1.0 / (10 * n)) if n > 1 else []
+    bounds = []
+    if n > 1 and (rows := df.count()):
+        sample = df.select(F.col(order_col).cast("double")).sample(min(1.0, SAMPLE_ROWS / rows), seed=1).toPandas()
+        values = sample[order_col].dropna().sort_values().to_numpy()
+        bounds = values[[len(values) * i // n for i in range(1, n)]] if len(values) else []
     splits = [float("-inf")] + sorted({float(b) for b in bounds}) + [float("inf")]
     keyed = df.withColumn("_seq_key", F.col(order_col).cast("double"))
     if len(splits) == 2:
@@ -51,6 +55,22 @@ def with_order_bucket(df: DataFrame, order_col: str, buckets: int | None = None,
     return bucketed.withColumn(name, F.col(name).cast("long")).drop("_seq_key")
 
 
+def lower_median(df: DataFrame, column: str, ranges: int = 1024) -> int | None:
+    """The lower median of an integer column: rows are counted per range of values, again and again inside the middle one."""
+    low, high, rows = df.agg(F.min(column), F.max(column), F.count(column)).first()
+    before = 0
+    while low is not None and low < high:
+        width = -(-(high - low + 1) // ranges)
+        place = F.floor((F.col(column) - low) / width).alias("place")
+        counts = df.filter(F.col(column).between(low, high)).groupBy(place).count().orderBy("place").collect()
+        for at, count in counts:
+            if before + count >= (rows + 1) // 2:
+                low, high = low + at * width, min(high, low + (at + 1) * width - 1)
+                break
+            before += count
+    return low
+
+
 def prefix_sums(df: DataFrame, order_cols: list[str], sums: dict[str, tuple[Column | str, bool]],
                 buckets: int | None = None, materialize_input: bool = True) -> DataFrame:
     """Add running sums over all rows before this one in ``order_cols`` order, several in one pass.

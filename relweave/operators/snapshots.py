@@ -86,10 +86,13 @@ class SnapshotTable:
         return self.spark.read.parquet(self.path(version, name))
 
     def commit_many(self, frames: dict[str, DataFrame]) -> int:
-        """Write all ``frames`` as one new version; visible only once all are written."""
+        """Write all ``frames`` as one new version; visible only once all are written.
+
+        What a commit that died before its end left of this version is replaced.
+        """
         version = (self.latest() or 0) + 1
         for name, df in frames.items():
-            df.write.mode("errorifexists").parquet(self.path(version, name))
+            df.write.mode("overwrite").parquet(self.path(version, name))
         self._fs.touch(f"{self.root}/v={version:06d}/{_MARKER}")
         return version
 

@@ -6,7 +6,7 @@ Features come from the report itself (never ``damage`` or the free-text
 ``remarks``): wildlife count and size, flight phase and the altitude. Rows whose rid ends in 0 or 1 are held
 out: the model never sees them and scores each of them.
 
-The model is a Spark ML pipeline (string indexing, one-hot encoding,
+The model is a Spark ML pipeline (hashed categories, then
 logistic regression); training is distributed over the partitions and the
 fitted pipeline is saved next to the scores.
 """
@@ -16,13 +16,13 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relweave.plans import strikes
-from relweave.session import work_dir
+from relweave.session import materialize, work_dir
 from relweave.sources.tables import Tables
 
 DAMAGE = "Caused damage"
@@ -30,6 +30,7 @@ DAMAGE = "Caused damage"
 # reports per level they add noise rather than signal, so the model keeps the strike's own description.
 CATEGORICAL = ["wildlife_struck", "wildlife_size", "flight_phase"]
 HOLDOUT_DIGITS = [0, 1]
+HASHED_FEATURES = 4096
 
 
 def category(col):
@@ -52,14 +53,12 @@ def training_examples(raw: DataFrame) -> DataFrame:
 
 
 def damage_pipeline(reg: float = 0.01) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
-                            outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["log_altitude", "altitude_missing"],
-                                outputCol="features")
+    """Categories are hashed into ``HASHED_FEATURES`` places, so free text can't widen the model."""
+    hasher = FeatureHasher(inputCols=CATEGORICAL, outputCol="categories", numFeatures=HASHED_FEATURES)
+    assembler = VectorAssembler(inputCols=["categories", "log_altitude", "altitude_missing"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
                             maxIter=100, tol=1e-7)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[hasher, assembler, lr])
 
 
 def fit_and_score(examples: DataFrame, model_path: str | None = None) -> tuple[PipelineModel, DataFrame]:
@@ -78,6 +77,6 @@ def holdout_auc(scored: DataFrame) -> float:
 
 
 def strike_damage_model_job(spark: SparkSession, base: str) -> DataFrame:
-    examples = training_examples(Tables(spark, base).strike_reports)
+    examples = materialize(training_examples(Tables(spark, base).strike_reports))
     _, scored = fit_and_score(examples, work_dir(spark, "damage-model"))
     return scored.select("rid", "p_damage")

@@ -53,6 +53,15 @@ class IncidentBatch:
     rejects: DataFrame        # request_id, reason
 
 
+def check_requests(requests: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """One row per request with ``reason``, the first rule it breaks (or null)."""
+    return requests.dropDuplicates(["request_id"]).withColumn("reason", request_reason(as_of_year))
+
+
+def rejected_requests(checked: DataFrame) -> DataFrame:
+    return checked.filter(F.col("reason").isNotNull()).select("request_id", "reason")
+
+
 def add_incidents(requests: DataFrame, incidents: DataFrame, airports: DataFrame,
                   as_of_year: int = AS_OF_YEAR, max_rid: int | None = None,
                   max_aid: int | None = None) -> IncidentBatch:
@@ -61,9 +70,8 @@ def add_incidents(requests: DataFrame, incidents: DataFrame, airports: DataFrame
     ``max_rid`` and ``max_aid`` are the high-water marks of the tables; when
     they are not given they are read from ``incidents`` and ``airports``.
     """
-    unique = requests.dropDuplicates(["request_id"])
-    checked = unique.withColumn("reason", request_reason(as_of_year))
-    rejects = checked.filter(F.col("reason").isNotNull()).select("request_id", "reason")
+    checked = check_requests(requests, as_of_year)
+    rejects = rejected_requests(checked)
     accepted = checked.filter(F.col("reason").isNull())
 
     high = max_rid if max_rid is not None else (incidents.agg(F.max("rid")).first()[0] or 0)
@@ -123,7 +131,7 @@ def add_incidents_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def add_incident_rejects_job(spark: SparkSession, base: str) -> DataFrame:
-    return incident_batch_job(spark, base)[1].rejects
+    return rejected_requests(check_requests(Tables(spark, base).incident_requests))
 
 
 def add_incident_airports_job(spark: SparkSession, base: str) -> DataFrame:

@@ -82,16 +82,16 @@ WHERE customer_id IS NOT NULL
 """
 
 
-def approx_distinct_buyers_per_state(invoices: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_buyers_per_state(invoices: DataFrame, bits: int = 14) -> DataFrame:
     """Invoices and estimated distinct customers per billing (country, state).
 
-    The estimate is HyperLogLog++ (``approx_count_distinct``) with relative
-    standard deviation ``rsd``: a fixed-size sketch per group, merged across
+    The estimate comes from a HyperLogLog sketch with ``2**bits`` registers (14:
+    a standard error under 1 percent): a small sketch per group, merged across
     tasks, instead of a distinct-key shuffle.
     """
     return (invoices.groupBy("billing_country", "billing_state")
             .agg(F.count(F.lit(1)).alias("n_invoices"),
-                 F.approx_count_distinct("customer_id", rsd).alias("est_customers")))
+                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", bits)), F.lit(0)).alias("est_customers")))
 
 
 # --- invoice lines -----------------------------------------------------------------------
@@ -168,7 +168,8 @@ def write_enriched_invoices(table: SnapshotTable, lines: DataFrame, min_items: i
 
 def discounted_invoices_preview(invoices: DataFrame, lines: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` enriched invoices with the smallest ids (a top-k, not a sample)."""
-    return enrich_invoices(invoices, lines).orderBy("invoice_id").limit(n)
+    first = invoices.orderBy("invoice_id").limit(n)
+    return enrich_invoices(first, lines.join(first.select("invoice_id"), "invoice_id", "left_semi")).orderBy("invoice_id")
 
 
 DISCOUNTED_INVOICES_PREVIEW_SQL = ENRICH_INVOICES_SQL + " ORDER BY i.invoice_id LIMIT 10"
@@ -432,18 +433,18 @@ def customer_spend(customers: DataFrame, invoices: DataFrame, lines: DataFrame)
     Line totals are aggregated per invoice first (one row per invoice), then per
     customer, so the join never fans out lines.
     """
-    totals = invoice_totals(lines).select("invoice_id", "Total")
+    totals = invoice_totals(lines).select("invoice_id", "Total", "NumberOfItems")
     per_invoice = invoices.select("invoice_id", "customer_id").join(totals, "invoice_id", "left")
     per_customer = per_invoice.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("num_invoices"), F.count("Total").alias("num_invoices_with_lines"),
+        F.count(F.lit(1)).alias("num_invoices"), F.count("NumberOfItems").alias("num_invoices_with_lines"),
         F.sum("Total").alias("total_spent"))
     return customers.select("customer_id", "last_name", "country").join(per_customer, "customer_id")
 
 
 CUSTOMER_SPEND_SQL = """
 WITH l AS (SELECT DISTINCT * FROM invoice_lines),
-t AS (SELECT invoice_id, sum(unit_price * quantity) AS total FROM l GROUP BY invoice_id),
-p AS (SELECT i.customer_id, count(*) AS num_invoices, count(t.total) AS num_invoices_with_lines,
+t AS (SELECT invoice_id, sum(unit_price * quantity) AS total, count(*) AS n FROM l GROUP BY invoice_id),
+p AS (SELECT i.customer_id, count(*) AS num_invoices, count(t.n) AS num_invoices_with_lines,
              sum(t.total) AS total_spent
       FROM store_invoices i LEFT JOIN t ON t.invoice_id = i.invoice_id GROUP BY i.customer_id)
 SELECT c.customer_id, c.last_name, c.country, p.num_invoices, p.num_invoices_with_lines, p.total_spent

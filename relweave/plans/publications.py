@@ -137,8 +137,8 @@ def build_store(records: DataFrame, prior: PriorStore | None = None) -> Publicat
     """
     classified = classify_records(records)
     if prior is not None:
-        seen = prior.pmids.select("PMID").distinct().withColumn("_seen", F.lit(True))
-        classified = classified.join(seen, "PMID", "left").withColumn(
+        seen = prior.pmids.select(F.col("PMID").alias("_pmid")).distinct().withColumn("_seen", F.lit(True))
+        classified = classified.join(seen, F.col("PMID").eqNullSafe(F.col("_pmid")), "left").drop("_pmid").withColumn(
             "reason", F.when(F.col("reason").isNull() & F.col("_seen").isNotNull(), F.lit("repeat"))
             .otherwise(F.col("reason"))).drop("_seen")
     k_start = 1 + (prior.records_kept if prior else 0)

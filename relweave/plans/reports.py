@@ -23,7 +23,8 @@ REPORT_COLUMNS = ["file_name", "customer", "year", "quarter", "doc_id", "content
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("doc_id", T.LongType()),
-    T.StructField("content", T.BinaryType()), T.StructField("year", T.StringType()),
+    T.StructField("content", T.BinaryType()), T.StructField("filed_for", T.StringType()),
+    T.StructField("year", T.StringType()),
     T.StructField("quarter", T.StringType()), T.StructField("customer", T.StringType())])
 
 
@@ -51,8 +52,12 @@ def file_reports(docs: DataFrame, holds: DataFrame) -> Filing:
 
 
 def store_reports(filed: DataFrame, root: str) -> None:
-    """Write filed reports under ``root/year=/quarter=/customer=``, replacing only those folders."""
-    (filed.select("file_name", "doc_id", "content", *PARTITION_ORDER)
+    """Write filed reports under ``root/year=/quarter=/customer=``, replacing only those folders.
+
+    A folder name can't tell an empty customer from none, so the name is kept
+    in the data as well (``filed_for``).
+    """
+    (filed.select("file_name", "doc_id", "content", F.col("customer").alias("filed_for"), *PARTITION_ORDER)
      .repartition(*PARTITION_ORDER)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_ORDER).parquet(root))
@@ -60,4 +65,5 @@ def store_reports(filed: DataFrame, root: str) -> None:
 
 def read_reports(spark: SparkSession, root: str) -> DataFrame:
     """The filed reports, with partition values read as text."""
-    return spark.read.schema(REPORT_SCHEMA).parquet(root).select(*REPORT_COLUMNS)
+    return (spark.read.schema(REPORT_SCHEMA).parquet(root).withColumn("customer", F.col("filed_for"))
+            .select(*REPORT_COLUMNS))

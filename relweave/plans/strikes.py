@@ -154,18 +154,32 @@ class StrikeLoad:
         return StrikeLoad(self.conditions, materialize(self.airports), materialize(self.incidents), self.rejects)
 
 
+def rejected_reports(checked: DataFrame, ranked: DataFrame) -> DataFrame:
+    """``line_no, rid, reason`` of every row that is no incident; needs no airports."""
+    later = F.when(~F.col("first"), "duplicate_rid").when(is_military(F.col("airline")), "military")
+    return checked.filter(F.col("reason").isNotNull()).select("line_no", "rid", "reason").unionByName(
+        ranked.select("line_no", "rid", later.alias("reason")).filter(F.col("reason").isNotNull()))
+
+
+def incidents_without_airports(raw: DataFrame) -> DataFrame:
+    """The loaded incidents with a null ``origin``, for queries that don't look at airports."""
+    kept = first_rows_per_rid(check_reports(raw)).filter("first")
+    return code_incidents(delete_where(kept, is_military(F.col("airline"))).withColumn("aid", F.lit(None)))
+
+
 def load_strikes(raw: DataFrame) -> StrikeLoad:
-    """Run the strike load over raw rows (see the module docstring)."""
+    """Run the strike load over raw rows (see the module docstring).
+
+    The ranked rows are staged once and all tables are built from them.
+    """
     checked = check_reports(raw)
-    ranked = first_rows_per_rid(checked)
+    ranked = materialize(first_rows_per_rid(checked).select("line_no", "rid_num", "first", *LOAD_COLUMNS))
     kept = ranked.filter("first")
     airports = build_airports(kept)
     survivors = delete_where(kept, is_military(F.col("airline")))
     incidents = code_incidents(with_airport_ids(survivors, airports, "airport", "origin"))
-    rejects = (checked.filter(F.col("reason").isNotNull()).select("line_no", "rid", "reason")
-               .unionByName(ranked.filter(~F.col("first")).select("line_no", "rid", F.lit("duplicate_rid").alias("reason")))
-               .unionByName(kept.filter(is_military(F.col("airline"))).select("line_no", "rid", F.lit("military").alias("reason"))))
-    return StrikeLoad(conditions_table(raw.sparkSession), airports.select(*AIRPORT_COLUMNS), incidents, rejects)
+    return StrikeLoad(conditions_table(raw.sparkSession), airports.select(*AIRPORT_COLUMNS), incidents,
+                      rejected_reports(checked, ranked))
 
 
 def write_strike_load(load: StrikeLoad, table: SnapshotTable) -> int:
@@ -244,6 +258,8 @@ def rid_conflicts(raw: DataFrame) -> DataFrame:
     rid_text = trim_space(F.col("rid"))
     numeric = raw.filter(digits_only(rid_text)).withColumn("rid_num", rid_text.try_cast("long"))
     value_cols = [c for c in raw.columns if c != "line_no"]
+    repeated = numeric.groupBy("rid_num").count().filter("count > 1").select("rid_num")
+    numeric = numeric.join(repeated, "rid_num", "left_semi")
     versions = numeric.groupBy("rid_num", *value_cols).agg(F.count(F.lit(1)).alias("_n"),
                                                           F.min("line_no").alias("_first"))
     return (versions.groupBy(F.col("rid_num").alias("rid"))
@@ -270,27 +286,28 @@ def strike_airports_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def strike_rejects_job(spark: SparkSession, base: str) -> DataFrame:
-    return strike_load_job(spark, base).rejects
+    checked = check_reports(Tables(spark, base).strike_reports)
+    return rejected_reports(checked, first_rows_per_rid(checked))
 
 
 def top_airlines_job(spark: SparkSession, base: str) -> DataFrame:
-    return top_airlines(strike_load_job(spark, base).incidents)
+    return top_airlines(incidents_without_airports(Tables(spark, base).strike_reports))
 
 
 def above_average_phases_job(spark: SparkSession, base: str) -> DataFrame:
-    return above_average_phases(strike_load_job(spark, base).incidents)
+    return above_average_phases(incidents_without_airports(Tables(spark, base).strike_reports))
 
 
 def peak_months_job(spark: SparkSession, base: str) -> DataFrame:
-    return peak_months(strike_load_job(spark, base).incidents)
+    return peak_months(incidents_without_airports(Tables(spark, base).strike_reports))
 
 
 def incidents_per_year_job(spark: SparkSession, base: str) -> DataFrame:
-    return incidents_per_year(strike_load_job(spark, base).incidents)
+    return incidents_per_year(incidents_without_airports(Tables(spark, base).strike_reports))
 
 
 def approx_altitude_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
-    return approx_altitude_quantiles(strike_load_job(spark, base).incidents)
+    return approx_altitude_quantiles(incidents_without_airports(Tables(spark, base).strike_reports))
 
 
 def approx_top_airports_job(spark: SparkSession, base: str) -> DataFrame:
@@ -455,6 +472,7 @@ class StrikeDeliveries:
         high = added.agg(F.max("rid")).first()[0]
         self.store.append({"airports": new_airports.select(*AIRPORT_COLUMNS),
                            "incidents": added.select(*INCIDENT_COLUMNS),
+                           "rids": added.select(F.col("rid").alias("rid_num")),
                            "requests_applied": added, "new_airports": new_airports,
                            "request_rejects": result.rejects}, batch,
                           marks={"max_aid": max(self._mark("max_aid", batch), top or 0),

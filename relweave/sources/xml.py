@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from relweave.sources.files import number_file_rows
+
 _S = T.StringType()
 
 AUTHOR_SCHEMA = T.StructType([
@@ -93,15 +95,14 @@ def parse_article_records(records: DataFrame) -> DataFrame:
 def read_article_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """XML files, one record per ``Article`` child of the root, under the declared schema.
 
-    ``record_id`` follows file and element order (with gaps); ``file_name`` is
-    the source file. Files are read in parallel, one task per file, so large
+    ``record_id`` runs from 1 over the files by name and the elements inside a
+    file; ``file_name`` is the source file. Files are read in parallel, one task per file, so large
     deliveries should come as many files.
     """
     reader = spark.read.format("xml").option("rowTag", "Article").schema(ARTICLE_SCHEMA)
     for k, v in XML_OPTIONS.items():
         reader = reader.option(k, v)
     df = reader.load(paths)
-    packed = df.select(F.monotonically_increasing_id().alias("record_id"),
-                       F.input_file_name().alias("file_name"),
-                       F.struct(*[F.col(c) for c in df.columns]).alias("_a"))
+    numbered = number_file_rows(df, "record_id", "file_name")
+    packed = numbered.select("record_id", "file_name", F.struct(*[F.col(c) for c in df.columns]).alias("_a"))
     return packed.select("record_id", "file_name", *flatten_article(F.col("_a")))
