@@ -293,8 +293,8 @@ class Model:
         names = [f.split()[0] for f in SCORES.split(", ")]
 
         def sums(owner: np.ndarray, n: int, counts: np.ndarray, chance: np.ndarray) -> list[np.ndarray]:
-            return [np.bincount(owner, counts > 0, n).astype(np.int64), np.bincount(owner, np.log10((counts + 1) / room), n),
-                    np.bincount(owner, np.log10(chance), n)]
+            return [np.bincount(owner, counts > 0, n).astype(np.int64), np.bincount(owner, np.log10((counts + 1) / room), n).astype(float),
+                    np.bincount(owner, np.log10(chance), n).astype(float)]
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row = TaskContext.get().partitionId() << 36

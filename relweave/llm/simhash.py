@@ -62,15 +62,16 @@ def fingerprint(text: bytes, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
-    """``id, fingerprint`` (the 64 bits as a signed long) for every row."""
+    """``id, text_hash, fingerprint`` (the 64 bits as a signed long) for every row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = np.fromiter((fingerprint((t.as_py() or b"").lower(), shingle) for t in batch.column(1)),
+            marks = np.fromiter((fingerprint((t.as_py() or b"").lower(), shingle) for t in batch.column(2)),
                                 dtype=np.uint64, count=batch.num_rows)
-            yield pa.record_batch([batch.column(0), pa.array(marks.view(np.int64))], ["id", "fingerprint"])
+            yield pa.record_batch([*batch.columns[:2], pa.array(marks.view(np.int64))], ["id", "text_hash", "fingerprint"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(run, "id long, fingerprint long")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash"),
+                       F.col(text_col).cast("binary").alias("text"))
+    return rows.mapInArrow(run, "id long, text_hash long, fingerprint long")
 
 
 def nearest_codewords() -> np.ndarray:
@@ -144,35 +145,40 @@ def links(marks: DataFrame, max_bits: int = 2, crowd: int = CROWD) -> DataFrame:
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``id, fingerprint, component_id`` for every row: the smallest id reachable over links, itself included."""
+    """``id, text_hash, fingerprint, component, component_id`` for every row.
+
+    ``component_id`` is the smallest id reachable over links, itself included;
+    ``component`` is the component's smallest fingerprint.
+    """
     marked = materialize(fingerprints(docs, id_col, text_col, shingle))
     firsts = marked.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
     parts = connected_components(links(marked, max_bits), "a", "b")
-    placed = firsts.join(parts, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    placed = materialize(placed)
+    placed = materialize(firsts.join(parts, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")))
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return marked.join(placed.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint").select(
-        "id", "fingerprint", "component_id")
+    return marked.join(placed.drop("first_id").join(smallest, "component"), "fingerprint").select(
+        "id", "text_hash", "fingerprint", "component", "component_id")
 
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of ``docs`` that stay when each component keeps the document with the smallest id.
+    """The rows of ``docs`` that stay when each component keeps one: the smallest id, rows without an id last.
 
-    Columns are unchanged. A row repeated exactly stays once. Rows without an
-    id stay where no document with an id is in their component.
+    Columns are unchanged. A row repeated exactly stays once.
     """
     found = materialize(near_copies(docs, id_col, text_col, shingle, max_bits))
-    dropped = found.filter("id <> component_id").select(F.col("id").alias("_copy")).distinct()
-    staying = found.filter("id = component_id").select(F.col("id").alias("_copy"))
-    dropped = dropped.join(staying, "_copy", "left_anti")
-    kept = docs.join(dropped, docs[id_col] == F.col("_copy"), "left_anti")
-    repeats = found.groupBy("id").count().filter("count > 1 or id is null").select(F.col("id").alias("_copy"))
+    rank = F.struct(F.col("id").isNull(), "id", "text_hash")
+    stays = found.groupBy("component").agg(F.min(rank).alias("stays"))
+    others = found.join(stays, "component").filter(rank != F.col("stays"))
+    others = others.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    same = docs[id_col].cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_hash"))
+    kept = docs.join(others, same, "left_anti")
+    repeats = found.groupBy("id", "text_hash").count().filter("count > 1").select(
+        F.col("id").alias("_id"), F.col("text_hash").alias("_hash"))
     if repeats.isEmpty():
         return kept
-    again = docs[id_col].eqNullSafe(F.col("_copy"))
-    return kept.join(repeats, again, "left_anti").unionByName(kept.join(repeats, again, "left_semi").dropDuplicates())
+    return kept.join(repeats, same, "left_anti").unionByName(
+        kept.join(repeats, same, "left_semi").dropDuplicates([id_col, text_col]))
 
 
 def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:
