@@ -164,7 +164,7 @@ def _places(windows: DataFrame, later_only: bool) -> DataFrame:
     """Per document, where its shared windows start; with ``later_only`` those that a smaller id has too."""
     each = windows.select("id", "row", F.explode(F.arrays_zip("values", "places")).alias("w")).select(
         "id", "row", F.col("w.values").alias("value"), F.col("w.places").alias("place"))
-    met = each.join(_shared(windows), "value")
+    met = each.join(materialize(_shared(windows)), "value")  # staged: a join of plain inputs can split a hot window
     if later_only:
         met = met.filter("first_id < id")
     return met.groupBy("id", "row").agg(F.collect_list("place").alias("places"))
