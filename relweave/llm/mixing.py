@@ -147,7 +147,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     begin = F.col("copy") * F.col("source_size") + F.col("at")
     words = F.least("size", F.round("target").cast("long") - begin)
     taken = copies.withColumn("words", words).filter("words > 0").withColumn("block", F.floor(begin / block_words).cast("long"))
-    dealt = taken.join(deal_blocks(spark, quotas, shards, seed), ["number", "block"])
+    # Spark can't see that a shard stands for many blocks, and would send them all to every task.
+    dealt = taken.join(deal_blocks(spark, quotas, shards, seed).hint("merge"), ["number", "block"])
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("number", "at", "copy", F.lit(seed)), "number", "at", "copy")
     return placed, dealt.withColumn("position", F.row_number().over(shuffled)).select(
         "id", "text_hash", "number", "at", "size", "copy", "words", "shard", "position")
