@@ -153,9 +153,10 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
         max_docs: int = 4000, windows_per_doc: int = 16) -> ByteTagger | None:
     """Train on at most ``max_docs`` rows of ``labelled``; None if no row has a label and text."""
     size = WINDOW * windows_per_doc
-    sample = spread_sample(labelled.filter(f"{lang_col} is not null and {text_col} <> ''"), id_col, max_docs)
+    labelled = labelled.filter(F.col(lang_col).isNotNull())
+    sample = labelled.join(F.broadcast(spread_sample(labelled, id_col, max_docs)), id_col).filter(f"{text_col} <> ''")
     middle = F.greatest(F.lit(1), F.floor((F.length(text_col) - size) * F.rand(5)).cast("int"))
-    rows = sample.select(F.substring(F.col(text_col), middle, F.lit(size)).cast("binary"), lang_col).collect()
+    rows = sample.select(F.substring(F.col(text_col), middle, F.lit(size)).cast("binary"), lang_col).limit(2 * max_docs).collect()
     if not rows:
         return None
     languages = sorted({lang for _, lang in rows})

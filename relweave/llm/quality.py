@@ -171,8 +171,9 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
 def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality",
                     max_docs: int = 4000) -> DataFrame:
     """At most ``max_docs`` documents with a label; the ids are chosen first, so only their texts move."""
-    chosen = spread_sample(labels.filter(F.col(label_col).isNotNull()).select(id_col, label_col)
-                           .dropDuplicates([id_col]), id_col, max_docs)
+    labels = labels.filter(F.col(label_col).isNotNull()).select(id_col, label_col)
+    chosen = labels.join(F.broadcast(spread_sample(labels, id_col, max_docs)), id_col).groupBy(id_col).agg(
+        F.min(label_col).alias(label_col))
     return docs.drop(label_col).join(F.broadcast(chosen), id_col)
 
 

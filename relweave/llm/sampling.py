@@ -17,5 +17,12 @@ def held_out(id_col: str, divisor: int, remainder: int) -> Column:
 
 
 def spread_sample(rows: DataFrame, id_col: str, size: int) -> DataFrame:
-    """At most ``size`` rows, those with the smallest hash of ``id_col``: a top-k, the same on every run."""
-    return rows.orderBy(F.xxhash64(F.col(id_col), F.lit("sample")), F.col(id_col)).limit(size)
+    """``id_col`` of at most ``size`` rows, those with the smallest hash: the same on every run.
+
+    Only ids under a threshold that about twice ``size`` rows meet are sorted,
+    so the sample costs one task the same whatever the number of rows.
+    """
+    ids = rows.select(id_col).filter(F.col(id_col).isNotNull()).distinct()
+    place = F.pmod(F.xxhash64(F.col(id_col), F.lit("sample")), F.lit(1 << 40))
+    enough = int((1 << 40) * min(1.0, (2 * size + 100) / max(1, rows.count())))
+    return ids.filter(place < enough).orderBy(place, id_col).limit(size)
