@@ -15,7 +15,6 @@ empty; a text without secrets has an empty list; texts are read whole.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 
