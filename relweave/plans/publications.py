@@ -32,7 +32,7 @@ from relweave.operators.sequence import prefix_sums
 from relweave.operators.snapshots import SnapshotTable
 from relweave.session import materialize, work_dir
 from relweave.sources.tables import Tables
-from relweave.sources.xml import parse_article_records
+from relweave.sources.xml import parse_article_records, parse_articles, read_article_texts
 
 JOURNAL_KEY = ["Title", "ISSN", "PubDate"]
 AUTHOR_KEY = ["LastName", "ForeName", "Initials"]
@@ -170,6 +170,39 @@ def build_store(records: DataFrame, prior: PriorStore | None = None) -> Publicat
     return PublicationStore(articles, journals, authors, article_authors, skipped, kept)
 
 
+def record_outcomes(parsed: DataFrame, store: PublicationStore) -> DataFrame:
+    """What became of each record: malformed, the reason for skipping it, or kept with its article's values.
+
+    ``author_ids`` lists an article's authors in the order of their first mention on it.
+    """
+    mentions = attach_ids(mentions_of(store.kept), store.authors, AUTHOR_KEY, "AuthorID")
+    firsts = mentions.groupBy("PMID", "AuthorID").agg(F.min("mention").alias("mention"))
+    author_ids = F.transform(F.array_sort(F.collect_list(F.struct("mention", "AuthorID"))), lambda m: m["AuthorID"])
+    lists = firsts.groupBy("PMID").agg(author_ids.alias("author_ids"))
+    kept = store.kept.select("record_id", "PMID", F.col("article_title").alias("ArticleTitle"))
+    kept = attach_ids(attach_ids(kept, store.articles, ["PMID"], "JournalID"), lists, ["PMID"], "author_ids")
+    kept = kept.withColumn("author_ids", F.coalesce("author_ids", F.array().cast("array<bigint>")))
+    outcome = F.when(F.col("malformed"), "malformed").otherwise(F.coalesce("reason", F.lit("kept")))
+    return (parsed.select("file_name", "record_no", "record_id", "malformed")
+            .join(store.skipped.select("record_id", "reason"), "record_id", "left").join(kept, "record_id", "left")
+            .select("file_name", "record_no", outcome.alias("outcome"), "PMID", "JournalID", "ArticleTitle", "author_ids"))
+
+
+def load_article_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Load publication XML files, taken by name, and return the outcome of every record.
+
+    The four tables, the outcomes and the texts of malformed records are committed together.
+    """
+    texts = read_article_texts(spark, paths)
+    parsed = materialize(parse_articles(texts))
+    store = build_store(parsed.filter(~F.col("malformed")))
+    broken = parsed.filter("malformed").select("record_id")
+    table = SnapshotTable(spark, work_dir(spark, "publication-files"))
+    version = table.commit_many(store.tables() | {
+        "Outcomes": record_outcomes(parsed, store), "Malformed": texts.join(broken, "record_id", "left_semi")})
+    return table.read("Outcomes", version)
+
+
 class PublicationDeliveries:
     """The publication store fed by successive XML deliveries under ``root``.
 
@@ -327,16 +360,17 @@ def duplicate_pmids(records: DataFrame, parsed: DataFrame) -> DataFrame:
 
 # --- jobs -------------------------------------------------------------------------------
 
-def parsed_records_job(spark: SparkSession, base: str) -> DataFrame:
+def parse_article_records_job(spark: SparkSession, base: str) -> DataFrame:
     return parse_article_records(Tables(spark, base).article_xml)
 
 
-def store_job(spark: SparkSession, base: str) -> PublicationStore:
-    return build_store(parse_article_records(Tables(spark, base).article_xml))
+def parsed_records_job(spark: SparkSession, base: str) -> DataFrame:
+    """The parsed records, staged since the load reads them several times."""
+    return materialize(parse_article_records_job(spark, base))
 
 
-def parse_article_records_job(spark: SparkSession, base: str) -> DataFrame:
-    return parsed_records_job(spark, base)
+def store_job(spark: SparkSession, base: str) -> PublicationStore:
+    return build_store(parsed_records_job(spark, base))
 
 
 def pub_articles_job(spark: SparkSession, base: str) -> DataFrame:

@@ -19,6 +19,7 @@ execution splits the hot airport's partition if the join shuffles).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,7 @@ from relweave.operators.dedupe import first_by
 from relweave.operators.sequence import number_rows
 from relweave.operators.snapshots import SnapshotTable
 from relweave.session import materialize, work_dir
+from relweave.sources.csv import read_strike_csv
 from relweave.sources.tables import Tables
 
 # The ten CSV columns the load uses.
@@ -127,8 +129,8 @@ def with_airport_ids(rows: DataFrame, airports: DataFrame, name: str, state: str
     return rows.join(keys, cond, "left").drop("_an", "_as")
 
 
-def code_incidents(rows: DataFrame, rid: str = "rid_num") -> DataFrame:
-    """Coded incident columns (date, phase group, condition id, warning flag) from raw text columns."""
+def code_incidents(rows: DataFrame, rid: str = "rid_num", also: Sequence[str] = ()) -> DataFrame:
+    """Coded incident columns (date, phase group, condition id, warning flag) from raw text columns, and ``also``."""
     return rows.select(
         F.col(rid).cast("long").alias("rid"),
         parse_mdy(first_token(F.col("flight_date"))).alias("date"),
@@ -137,7 +139,7 @@ def code_incidents(rows: DataFrame, rid: str = "rid_num") -> DataFrame:
         flight_phase_group(F.col("flight_phase")).alias("flightPhase"),
         F.col("altitude_ft").alias("altitude"),
         sky_condition_id(F.col("sky_conditions")).alias("conditions"),
-        (F.col("pilot_warned_flag") == "Y").alias("warning"))
+        (F.col("pilot_warned_flag") == "Y").alias("warning"), *also)
 
 
 @dataclass
@@ -154,11 +156,11 @@ class StrikeLoad:
         return StrikeLoad(self.conditions, materialize(self.airports), materialize(self.incidents), self.rejects)
 
 
-def rejected_reports(checked: DataFrame, ranked: DataFrame) -> DataFrame:
-    """``line_no, rid, reason`` of every row that is no incident; needs no airports."""
+def rejected_reports(checked: DataFrame, ranked: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """``line_no, rid, reason`` (and ``also``) of every row that is no incident; needs no airports."""
     later = F.when(~F.col("first"), "duplicate_rid").when(is_military(F.col("airline")), "military")
-    return checked.filter(F.col("reason").isNotNull()).select("line_no", "rid", "reason").unionByName(
-        ranked.select("line_no", "rid", later.alias("reason")).filter(F.col("reason").isNotNull()))
+    return checked.filter(F.col("reason").isNotNull()).select("line_no", "rid", "reason", *also).unionByName(
+        ranked.select("line_no", "rid", later.alias("reason"), *also).filter(F.col("reason").isNotNull()))
 
 
 def incidents_without_airports(raw: DataFrame) -> DataFrame:
@@ -167,19 +169,31 @@ def incidents_without_airports(raw: DataFrame) -> DataFrame:
     return code_incidents(delete_where(kept, is_military(F.col("airline"))).withColumn("aid", F.lit(None)))
 
 
-def load_strikes(raw: DataFrame) -> StrikeLoad:
+def load_strikes(raw: DataFrame, also: Sequence[str] = ()) -> StrikeLoad:
     """Run the strike load over raw rows (see the module docstring).
 
     The ranked rows are staged once and all tables are built from them.
+    Incidents and rejects keep the columns ``also`` of their raw rows.
     """
     checked = check_reports(raw)
-    ranked = materialize(first_rows_per_rid(checked).select("line_no", "rid_num", "first", *LOAD_COLUMNS))
+    ranked = materialize(first_rows_per_rid(checked).select("line_no", "rid_num", "first", *LOAD_COLUMNS, *also))
     kept = ranked.filter("first")
     airports = build_airports(kept)
     survivors = delete_where(kept, is_military(F.col("airline")))
-    incidents = code_incidents(with_airport_ids(survivors, airports, "airport", "origin"))
+    incidents = code_incidents(with_airport_ids(survivors, airports, "airport", "origin"), also=also)
     return StrikeLoad(conditions_table(raw.sparkSession), airports.select(*AIRPORT_COLUMNS), incidents,
-                      rejected_reports(checked, ranked))
+                      rejected_reports(checked, ranked, also))
+
+
+def load_strike_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Load strike CSV files, taken by name, and return the incidents as written.
+
+    Incidents and rejects name their file and their record in it. A file
+    delivered again adds nothing, since its rids are already there.
+    """
+    table = SnapshotTable(spark, work_dir(spark, "strike-files"))
+    load = load_strikes(read_strike_csv(spark, paths), also=["file_name", "record_no"])
+    return table.read("incidents", write_strike_load(load, table))
 
 
 def write_strike_load(load: StrikeLoad, table: SnapshotTable) -> int:

@@ -1,108 +1,111 @@
 """Publication XML: one ``<Article PMID=...>`` element per record.
 
-Records arrive either as XML files (one record per child of the root element)
-or as a table of element texts (``record_id, file_name, xml``). Both are
-parsed by Spark's XML reader under one declared schema, so a single author is
-still a list and missing elements are nulls. Element text keeps surrounding
-white space. Titles that contain inline markup are flattened with XPath
-``string()`` (all character data, entities decoded); other values come
-straight from the parsed structure.
+Records arrive either as XML files (``read_article_texts`` cuts them into
+records) or as a table of element texts. Both are parsed into one declared
+schema, so a single author is still a list and missing elements are nulls. The
+text of an element is all its character data: markup inside it is removed,
+entities are decoded and surrounding white space stays. A record that is not
+well-formed is marked and has no values; it never ends the job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from xml.etree import ElementTree
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from relweave.sources.files import number_file_rows
 
-_S = T.StringType()
+ARTICLE_TYPE = pa.struct([
+    ("malformed", pa.bool_()), ("PMID", pa.int64()), ("has_journal", pa.bool_()), ("has_title", pa.bool_()),
+    ("issn", pa.string()), ("journal_title", pa.string()), ("year", pa.string()), ("month", pa.string()),
+    ("medline_date", pa.string()), ("article_title", pa.string()),
+    ("authors", pa.list_(pa.struct([("last_name", pa.string()), ("fore_name", pa.string()),
+                                    ("initials", pa.string())])))])
 
-AUTHOR_SCHEMA = T.StructType([
-    T.StructField("LastName", _S), T.StructField("CollectiveName", _S),
-    T.StructField("ForeName", _S), T.StructField("Initials", _S)])
+ARTICLE_SCHEMA = (
+    "malformed boolean, PMID long, has_journal boolean, has_title boolean, issn string, journal_title string, "
+    "year string, month string, medline_date string, article_title string, "
+    "authors array<struct<last_name: string, fore_name: string, initials: string>>")
 
-PUB_DATE_SCHEMA = T.StructType([
-    T.StructField("Year", _S), T.StructField("Month", _S), T.StructField("MedlineDate", _S)])
+RECORD_COLUMNS = ["record_id", "PMID", "has_journal", "has_title", "issn", "journal_title", "year", "month",
+                  "medline_date", "article_title", "authors"]
 
-ARTICLE_SCHEMA = T.StructType([
-    T.StructField("_PMID", T.LongType()),
-    T.StructField("PubDetails", T.StructType([
-        T.StructField("Journal", T.StructType([
-            T.StructField("ISSN", T.ArrayType(_S)),
-            T.StructField("JournalIssue", T.ArrayType(T.StructType([T.StructField("PubDate", PUB_DATE_SCHEMA)]))),
-            T.StructField("Title", _S)])),
-        T.StructField("ArticleTitle", T.ArrayType(_S)),
-        T.StructField("AuthorList", T.ArrayType(T.StructType([
-            T.StructField("Author", T.ArrayType(AUTHOR_SCHEMA))])))]))])
+END_TAG = "</Article>"
+MALFORMED = {"malformed": True, "has_journal": False, "has_title": False, "authors": []}
 
-XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
 
-RECORD_COLUMNS = ["record_id", "PMID", "has_journal", "has_title", "issn", "journal_title", "year", "month",
-                  "medline_date", "article_title", "authors"]
+def _text(parent: ElementTree.Element | None, path: str) -> str | None:
+    element = None if parent is None else parent.find(path)
+    return None if element is None else "".join(element.itertext())
+
+
+def _pmid(article: ElementTree.Element) -> int | None:
+    digits = article.get("PMID", "").strip()
+    return int(digits) if digits.isascii() and digits.isdigit() and len(digits) <= 18 else None
+
 
-_JOURNAL = "/Article/PubDetails/Journal"
-_TITLE = "/Article/PubDetails/ArticleTitle"
-
-
-def _flat_text(parsed: Column, xml: Column, path: str) -> Column:
-    """Parsed element text; when it holds inline markup, the XPath string value of the element instead."""
-    return F.when(F.instr(parsed, "<") > 0, F.xpath_string(xml, F.lit(f"string({path})"))).otherwise(parsed)
-
-
-def _present(parsed: Column, xml: Column, path: str) -> Column:
-    """True when the element exists: from the parsed value, confirmed by XPath only when that is null."""
-    return F.when(parsed.isNotNull(), F.lit(True)).otherwise(F.xpath_boolean(xml, F.lit(f"boolean({path})")))
-
-
-def flatten_article(a: Column, xml: Column | None = None) -> list[Column]:
-    """Record columns from a parsed ``Article`` struct (``xml``: the element text, when known)."""
-    d = a["PubDetails"]
-    journal = d["Journal"]
-    pub_date = journal["JournalIssue"][0]["PubDate"]
-    titles = d["ArticleTitle"]
-    first_title = titles[0]
-    authors = F.coalesce(d["AuthorList"][0]["Author"], F.array().cast(T.ArrayType(AUTHOR_SCHEMA)))
-    authors = F.transform(authors, lambda x: F.struct(
-        F.coalesce(x["LastName"], x["CollectiveName"]).alias("last_name"),
-        x["ForeName"].alias("fore_name"), x["Initials"].alias("initials")))
-    if xml is not None:
-        has_journal = _present(journal, xml, _JOURNAL)
-        has_title = _present(titles, xml, _TITLE)
-        article_title = _flat_text(first_title, xml, f"{_TITLE}[1]")
-        journal_title = _flat_text(journal["Title"], xml, f"{_JOURNAL}/Title")
-    else:
-        has_journal, has_title = journal.isNotNull(), titles.isNotNull()
-        article_title, journal_title = first_title, journal["Title"]
-    return [a["_PMID"].alias("PMID"),
-            F.coalesce(has_journal, F.lit(False)).alias("has_journal"),
-            F.coalesce(has_title, F.lit(False)).alias("has_title"),
-            journal["ISSN"][0].alias("issn"),
-            journal_title.alias("journal_title"),
-            pub_date["Year"].alias("year"), pub_date["Month"].alias("month"),
-            pub_date["MedlineDate"].alias("medline_date"),
-            article_title.alias("article_title"),
-            authors.alias("authors")]
+def article_values(xml: str | None) -> dict:
+    """The values of one record's text; an author's last name is the first child, whatever its tag."""
+    try:
+        article = ElementTree.fromstring(xml or "")
+    except ElementTree.ParseError:
+        return MALFORMED
+    journal = article.find("PubDetails/Journal")
+    date = None if journal is None else journal.find("JournalIssue/PubDate")
+    return {
+        "malformed": False, "PMID": _pmid(article), "has_journal": journal is not None,
+        "has_title": article.find("PubDetails/ArticleTitle") is not None,
+        "issn": _text(journal, "ISSN"), "journal_title": _text(journal, "Title"),
+        "year": _text(date, "Year"), "month": _text(date, "Month"), "medline_date": _text(date, "MedlineDate"),
+        "article_title": _text(article, "PubDetails/ArticleTitle"),
+        "authors": [{"last_name": _text(author, "*"), "fore_name": _text(author, "ForeName"),
+                     "initials": _text(author, "Initials")}
+                    for author in article.findall("PubDetails/AuthorList[1]/Author")]}
+
+
+def parse_article_column(xml: pa.Array) -> pa.Array:
+    return pa.array([article_values(text) for text in xml.to_pylist()], ARTICLE_TYPE)
+
+
+def parse_articles(records: DataFrame) -> DataFrame:
+    """``records`` with the values of their ``xml`` in its place, and ``malformed``."""
+    parsed = records.withColumn("_a", F.arrow_udf(parse_article_column, ARTICLE_SCHEMA)("xml")).drop("xml")
+    return parsed.select(*[c for c in parsed.columns if c != "_a"], "_a.*")
 
 
 def parse_article_records(records: DataFrame) -> DataFrame:
-    """One nested row per record of ``record_id, xml`` (element text of one ``Article``)."""
-    parsed = records.select("record_id", "xml", F.from_xml("xml", ARTICLE_SCHEMA, XML_OPTIONS).alias("_a"))
-    return parsed.select("record_id", *flatten_article(F.col("_a"), F.col("xml")))
+    """One nested row per record of ``record_id, xml``; a malformed one has no journal, title or authors."""
+    return parse_articles(records.select("record_id", "xml")).select(*RECORD_COLUMNS)
 
 
-def read_article_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """XML files, one record per ``Article`` child of the root, under the declared schema.
+def read_article_texts(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``file_name, record_no, record_id, xml``: the records of uncompressed UTF-8 XML files.
 
-    ``record_id`` runs from 1 over the files by name and the elements inside a
-    file; ``file_name`` is the source file. Files are read in parallel, one task per file, so large
-    deliveries should come as many files.
+    A record runs from an ``Article`` start tag to the next end tag, or to the
+    end of the file where none follows. Files are cut at the end tags, so
+    several tasks can share a large one. ``record_no`` counts a file's records,
+    ``record_id`` those of all files by name.
     """
-    reader = spark.read.format("xml").option("rowTag", "Article").schema(ARTICLE_SCHEMA)
-    for k, v in XML_OPTIONS.items():
-        reader = reader.option(k, v)
-    df = reader.load(paths)
-    numbered = number_file_rows(df, "record_id", "file_name")
-    packed = numbered.select("record_id", "file_name", F.struct(*[F.col(c) for c in df.columns]).alias("_a"))
-    return packed.select("record_id", "file_name", *flatten_article(F.col("_a")))
+    parts = spark.read.option("lineSep", END_TAG).text(paths)
+    starts = F.col("value").rlike(r"<Article[\s/>]")
+    # Each part had an end tag, unless the file is too small to hold that of its last part.
+    ends = (parts.select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_size").alias("_size"),
+                         (F.octet_length("value") + len(END_TAG)).alias("_bytes"), starts.alias("_starts"),
+                         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("_place"))
+            .groupBy("file_name", "_size").agg(F.sum("_bytes").alias("_closed"), F.max_by("_starts", "_place").alias("_starts"))
+            .select("file_name", (F.col("_starts") & (F.col("_size") < F.col("_closed"))).alias("_open")))
+    records = number_file_rows(parts.filter(starts), "record_id")
+    last = records.groupBy("file_name").agg(F.max("record_no").alias("_last"))
+    text = F.regexp_extract("value", r"(?s)<Article[\s/>].*", 0)
+    return records.join(ends.join(last, "file_name"), "file_name").select(
+        "file_name", "record_no", "record_id",
+        F.when(F.col("_open") & (F.col("record_no") == F.col("_last")), text)
+        .otherwise(F.concat(text, F.lit(END_TAG))).alias("xml"))
+
+
+def read_article_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The parsed records of XML files, with ``file_name``, ``record_no``, ``record_id`` and ``malformed``."""
+    return parse_articles(read_article_texts(spark, paths))

@@ -23,3 +23,15 @@ def test_files_match_texts(spark, tmp_path):
     assert got == want
     one = [r for r in from_files.collect() if r.PMID == 11][0]
     assert len(one.authors) == 1 and one.issn == "1" and one.file_name.endswith("part0.xml")
+
+
+def test_text_of_elements(spark):
+    xml = ('<Article PMID="7"><PubDetails><Journal><ISSN/><Title>R &amp; <b>D</b> </Title></Journal>'
+           '<ArticleTitle>x<i>2</i></ArticleTitle><AuthorList><Author><ForeName>Ann</ForeName>'
+           '<LastName>L</LastName></Author><Author><LastName>A<i>b</i>c</LastName></Author><Author/></AuthorList>'
+           '</PubDetails></Article>')
+    rows = spark.createDataFrame([(1, xml), (2, "<Article>R & D</Article>"), (3, None)], "record_id long, xml string")
+    one, broken, missing = parse_article_records(rows).orderBy("record_id").collect()
+    assert (one.issn, one.journal_title, one.article_title) == ("", "R & D ", "x2")
+    assert [tuple(a) for a in one.authors] == [("Ann", "Ann", None), ("Abc", None, None), (None, None, None)]
+    assert not broken.has_journal and broken.authors == [] and not missing.has_title

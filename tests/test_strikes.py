@@ -101,7 +101,8 @@ def test_csv_round_trip(spark, tmp_path):
     df = df.withColumn("remarks", F.concat(df.remarks.substr(1, 8), F.lit("\nsecond line")))
     write_text_csv(df.drop("line_no").coalesce(1), str(tmp_path / "csv"))
     back = read_strike_csv(spark, str(tmp_path / "csv"))
-    assert back.columns == df.columns
+    assert back.columns == ["file_name", "record_no", *df.columns]
+    back = back.select(df.columns)
     got = sorted(tuple(r)[1:] for r in back.collect())
     want = sorted(tuple(r)[1:] for r in df.collect())
     assert got == want
