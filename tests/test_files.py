@@ -19,10 +19,12 @@ def test_csv_rows_follow_file_name_then_place(spark, tmp_path):
 def test_csv_columns_by_name_and_empty_or_missing_fields(spark, tmp_path):
     (tmp_path / "1.csv").write_text('b,a,c\r\n1,,""\r\n\r\n 2 ,"q ""w"", \nz"\r\n,,\r\nlast', encoding="utf-8", newline="")
     (tmp_path / "2.csv").write_text("c,a\nx,y\nx,y,more,and more\n", encoding="utf-8")
+    (tmp_path / "3.csv").write_text("p,q,r,s,t,u,b\n1,2,3,4,5,6,7\n", encoding="utf-8")
     rows = read_text_csv(spark, str(tmp_path), ["a", "b", "c"], "n").orderBy("n").collect()
     assert [(r.n, r.record_no, r.a, r.b, r.c) for r in rows] == [
         (1, 1, "", "1", ""), (2, 2, 'q "w", \nz', " 2 ", None), (3, 3, "", "", ""), (4, 4, None, "last", None),
-        (5, 1, "y", None, "x"), (6, 2, "y", None, "x")]
+        (5, 1, "y", None, "x"), (6, 2, "y", None, "x"),
+        (7, 1, None, "7", None)]
 
 
 def test_xml_records_follow_file_name_then_place(spark, tmp_path):
