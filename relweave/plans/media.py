@@ -455,3 +455,22 @@ FROM store_customers c JOIN p ON p.customer_id = c.customer_id
 def customer_spend_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return customer_spend(t.store_customers, t.store_invoices, t.invoice_lines)
+
+
+def monthly_revenue(enriched: DataFrame) -> DataFrame:
+    """Per billing country and month: invoices, and the sum of their discounted prices (null if none has one)."""
+    month = F.trunc("invoice_date", "month").alias("month")
+    return enriched.groupBy("billing_country", month).agg(
+        F.count(F.lit(1)).alias("num_invoices"), F.sum("DiscPrice").alias("revenue"))
+
+
+STORE_MONTHLY_REVENUE_SQL = f"""
+SELECT billing_country, CAST(date_trunc('month', invoice_date) AS DATE) AS month,
+       count(*) AS num_invoices, sum("DiscPrice") AS revenue
+FROM ({ENRICH_INVOICES_SQL}) GROUP BY 1, 2
+"""
+
+
+def store_monthly_revenue_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return monthly_revenue(enrich_invoices(t.store_invoices, t.invoice_lines))

@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relweave.functions.text import digits_only, first_token, parse_mdy, trim_space
@@ -528,3 +528,34 @@ SELECT i."flightPhase", count(*) AS num_incidents, CAST(sum(CAST(d.damaged AS BI
        sum(CAST(d.damaged AS BIGINT)) / count(*) AS damage_rate
 FROM incidents i JOIN d ON d.rid_num = i.rid GROUP BY i."flightPhase"
 """
+
+
+def airport_peaks(incidents: DataFrame, airports: DataFrame, days: int = 30) -> DataFrame:
+    """Per airport, the ``days`` days in a row with the most incidents, to time wildlife control.
+
+    Windows begin on a day with an incident; of equal ones the earliest counts.
+    Incidents are counted per day first, so a busy airport brings at most one
+    row per calendar day to its window.
+    """
+    daily = incidents.filter(F.col("date").isNotNull()).groupBy("origin", "date").agg(F.count(F.lit(1)).alias("_n"))
+    ahead = Window.partitionBy("origin").orderBy(F.unix_date("date")).rangeBetween(0, days - 1)
+    peaks = daily.withColumn("_peak", F.sum("_n").over(ahead)).groupBy(F.col("origin").alias("aid")).agg(
+        F.min(F.struct(-F.col("_peak"), "date"))["date"].alias("start_date"),
+        F.max("_peak").alias("peak_incidents"), F.sum("_n").alias("num_incidents"))
+    return airports.select("aid", "airportName", "state").join(peaks, "aid")
+
+
+AIRPORT_PEAK_30_DAYS_SQL = STRIKE_TABLES_SQL + """
+, dated AS (SELECT origin, date FROM incidents WHERE date IS NOT NULL),
+peaks AS (SELECT a.origin, a.date, count(*) AS n FROM (SELECT DISTINCT origin, date FROM dated) a
+          JOIN dated b ON b.origin = a.origin AND b.date BETWEEN a.date AND a.date + 29 GROUP BY 1, 2),
+best AS (SELECT * FROM peaks QUALIFY row_number() OVER (PARTITION BY origin ORDER BY n DESC, date) = 1)
+SELECT aid, "airportName", state, p.date AS start_date, p.n AS peak_incidents,
+       (SELECT count(*) FROM dated d WHERE d.origin = aid) AS num_incidents
+FROM airports JOIN best p ON p.origin = aid
+"""
+
+
+def airport_peak_30_days_job(spark: SparkSession, base: str) -> DataFrame:
+    load = strike_load_job(spark, base)
+    return airport_peaks(load.incidents, load.airports)
