@@ -6,8 +6,9 @@ digits (``hex``). An assignment-aware lexer adds ``literal`` spans: it reads
 statements of source and configuration syntax (``name = "value"``,
 ``"name": 'value'``, ``name := value``, ``name => value``) as pairs of a name and
 a literal or another name, follows constants through names to the literal they
-stand for, and scores each literal by every name it reaches. A literal that an
-always-reported span covers is not listed again.
+stand for, and scores each literal by every name it reaches. A literal that
+always-reported spans cover from end to end is not listed again; one that they
+only touch is, so that the spans together hold the whole value.
 
 Offsets are code points, ends exclusive. Defined cases: a null text counts as
 empty; a text without secrets has an empty list; texts are read whole.
@@ -16,7 +17,7 @@ empty; a text without secrets has an empty list; texts are read whole.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -81,6 +82,17 @@ def assigned_literals(text: str) -> Iterator[tuple[str, int, int]]:
             yield name, *literals[source]
 
 
+def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``spans`` in order, those that overlap or meet joined into one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
+
+
 def secret_spans(text: str, threshold: float = 1.0, min_length: int = 6) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all secrets, by start and then kind."""
     spans = []
@@ -91,11 +103,11 @@ def secret_spans(text: str, threshold: float = 1.0, min_length: int = 6) -> list
         spans += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if ":" in text or "=" in text:
-        known, added = sorted(s[1:] for s in spans), set()
+        known, added = merged(s[1:] for s in spans), set()
         for name, start, end in assigned_literals(text):
             value = text[start:end]
             if (end - start >= min_length and " " not in value and name_score(name) >= threshold
-                    and not _PLACEHOLDER.search(value) and not any(a < end and start < b for a, b in known)):
+                    and not _PLACEHOLDER.search(value) and not any(a <= start and end <= b for a, b in known)):
                 added.add(("literal", start, end))
         spans += added
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
