@@ -17,6 +17,8 @@ empty; a text without secrets has an empty list; texts are read whole.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -55,9 +57,12 @@ def name_score(name: str) -> float:
 
 
 def assigned_literals(text: str) -> Iterator[tuple[str, int, int]]:
-    """(name, start, end) for each literal of ``text`` and each name it is assigned to, directly or through constants."""
-    literals: dict[str, tuple[int, int]] = {}
-    aliases: list[tuple[str, str]] = []
+    """(name, start, end) for each literal of ``text`` and each name it is assigned to, directly or through constants.
+
+    A name stands for what was last assigned to it before the place where it is used, or else for what is assigned next.
+    """
+    assigned: list[tuple[str, str | None, tuple[int, int]]] = []
+    places: defaultdict[str, list[int]] = defaultdict(list)
     done = 0
     for operator in _OPERATOR.finditer(text):
         if operator.start() < done:
@@ -65,21 +70,27 @@ def assigned_literals(text: str) -> Iterator[tuple[str, int, int]]:
         begin, end = text.rfind("\n", done, operator.start()) + 1 or done, text.find("\n", operator.start())
         done = len(text) if end < 0 else end
         for found in _STATEMENT.finditer(text, begin, done):
-            name, bare = found[1], found[4]
-            if bare and _NAME.match(bare) and not any(c.isdigit() for c in bare):
-                aliases.append((name, bare))
-                continue
-            group = next(g for g in (2, 3, 4) if found[g] is not None)
-            literals[name] = found.span(group)
-            yield name, *found.span(group)
-    sources = dict(aliases)
-    for name, source in aliases:
-        seen = {name}
-        while source not in literals and source in sources and source not in seen:
-            seen.add(source)
-            source = sources[source]
-        if source in literals:
-            yield name, *literals[source]
+            bare = found[4]
+            source = bare if bare and _NAME.match(bare) and not any(c.isdigit() for c in bare) else None
+            places[found[1]].append(len(assigned))
+            assigned.append((found[1], source, found.span(next(g for g in (2, 3, 4) if found[g] is not None))))
+    reached: list[tuple[int, int] | None] = [None] * len(assigned)
+    followed = [False] * len(assigned)
+    for at in range(len(assigned)):
+        path = []
+        while not followed[at]:
+            followed[at] = True
+            path.append(at)
+            _, source, span = assigned[at]
+            if source is None:
+                reached[at] = span
+            elif source in places:
+                at = places[source][max(bisect_left(places[source], at) - 1, 0)]
+        for step in path:
+            reached[step] = reached[at]
+    for (name, _, _), span in zip(assigned, reached, strict=True):
+        if span:
+            yield name, *span
 
 
 def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
