@@ -48,7 +48,14 @@ NAME_WEIGHTS = {
     "credential": 1.0, "credentials": 1.0, "pass": 0.6, "auth": 0.5, "key": 0.5, "private": 0.5, "access": 0.5,
     "api": 0.5, "encryption": 0.5, "signing": 0.5, "session": 0.3, "bearer": 0.6,
 }
-_PLACEHOLDER = re.compile(r"(?i)[$<{%]|x{4,}|\*{3,}|change.?me|example|placeholder|your|none|null|true|false|undefined")
+_VARIABLE = re.compile(r"\$[A-Za-z_]\w*(?:(?:->|::|\.)\w+)*")
+#: Values that only keep a place: a field of a template, an environment variable, a mask, a word for nothing.
+_FIELD = re.compile(r"[$#]?\{{1,2}\s?[\w.-]*\s?\}{1,2}|\$[A-Z_][A-Z0-9_]*|<[\w .:-]*>|<%[^<>]*%>|%\w+%|%\(\w+\)s"
+                    r"|[xX*._-]+|(?i:none|null|true|false|undefined)")
+_FILL_IN = re.compile(r"(?i)your|example|placeholder|change[ _-]?(?:me|this)")
+_FILL_IN_WORDS = re.compile(r"(?i)(?:(?:your|example|placeholder|change|me|this|my|the|here|enter|insert|replace|with|please|goes|value"
+                            r"|api|app|auth|access|client|user|db|database|private|secret|password|passphrase|passwd|pwd|token|key"
+                            r"|credentials?)[ _.-]*)++")
 
 
 def name_score(name: str) -> float:
@@ -56,10 +63,17 @@ def name_score(name: str) -> float:
     return sum(NAME_WEIGHTS.get(part.lower(), 0.0) for part in _NAME_PARTS.findall(name))
 
 
+def is_placeholder(value: str) -> bool:
+    """Whether ``value`` as a whole only keeps the place of a value (``${NAME}``, ``<name>``, ``your-api-key``)."""
+    return bool(_FIELD.fullmatch(value) or _FILL_IN.search(value) and _FILL_IN_WORDS.fullmatch(value))
+
+
 def assigned_literals(text: str) -> Iterator[tuple[str, int, int]]:
     """(name, start, end) for each literal of ``text`` and each name it is assigned to, directly or through constants.
 
     A name stands for what was last assigned to it before the place where it is used, or else for what is assigned next.
+    A bare word to which nothing is assigned is a literal itself, unless it is called, indexed, a ``$variable`` or named
+    like what it is assigned to (``self.pwd = pwd``).
     """
     assigned: list[tuple[str, str | None, tuple[int, int]]] = []
     places: defaultdict[str, list[int]] = defaultdict(list)
@@ -70,8 +84,11 @@ def assigned_literals(text: str) -> Iterator[tuple[str, int, int]]:
         begin, end = text.rfind("\n", done, operator.start()) + 1 or done, text.find("\n", operator.start())
         done = len(text) if end < 0 else end
         for found in _STATEMENT.finditer(text, begin, done):
-            bare = found[4]
-            source = bare if bare and _NAME.match(bare) and not any(c.isdigit() for c in bare) else None
+            bare, source = found[4], None
+            if bare and text[found.end():found.end() + 1] in ("(", "["):
+                source = ""
+            elif bare and (_NAME.match(bare) or _VARIABLE.fullmatch(bare)):
+                source = bare.removeprefix("$")
             places[found[1]].append(len(assigned))
             assigned.append((found[1], source, found.span(next(g for g in (2, 3, 4) if found[g] is not None))))
     reached: list[tuple[int, int] | None] = [None] * len(assigned)
@@ -81,11 +98,11 @@ def assigned_literals(text: str) -> Iterator[tuple[str, int, int]]:
         while not followed[at]:
             followed[at] = True
             path.append(at)
-            _, source, span = assigned[at]
-            if source is None:
-                reached[at] = span
-            elif source in places:
+            name, source, span = assigned[at]
+            if source in places:
                 at = places[source][max(bisect_left(places[source], at) - 1, 0)]
+            elif source is None or source and text[span[0]] != "$" and source.split(".")[-1] != name.split(".")[-1]:
+                reached[at] = span
         for step in path:
             reached[step] = reached[at]
     for (name, _, _), span in zip(assigned, reached, strict=True):
@@ -116,9 +133,8 @@ def secret_spans(text: str, threshold: float = 1.0, min_length: int = 6) -> list
     if ":" in text or "=" in text:
         known, added = merged(s[1:] for s in spans), set()
         for name, start, end in assigned_literals(text):
-            value = text[start:end]
-            if (end - start >= min_length and " " not in value and name_score(name) >= threshold
-                    and not _PLACEHOLDER.search(value) and not any(a <= start and end <= b for a, b in known)):
+            if (end - start >= min_length and name_score(name) >= threshold
+                    and not is_placeholder(text[start:end]) and not any(a <= start and end <= b for a, b in known)):
                 added.add(("literal", start, end))
         spans += added
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
