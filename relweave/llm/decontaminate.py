@@ -12,7 +12,7 @@ task is bounded whatever the size of the benchmark.
 
 Both sides are lower-cased and runs of white space count as one space; offsets
 refer to that form. Defined cases: null and empty texts and items match nothing;
-an item shorter than ``min_chars`` matches only a document that consists of it;
+an item shorter than ``min_chars`` matches only unchanged and as whole words;
 repeated items and repeated rows give repeated matches; a null id stays null.
 """
 
@@ -41,6 +41,11 @@ def pieces(item: str, errors: int) -> list[tuple[int, str]]:
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether a passage neither begins nor ends inside a word."""
+    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
+
+
 def closest_end(item: str, text: str) -> tuple[int, int]:
     """(fewest edits, end) of the passage of ``text`` closest to ``item``: Myers' algorithm."""
     equal: dict[str, int] = {}
@@ -66,13 +71,10 @@ class Benchmark:
     """A block of items, ready to be searched for in texts."""
 
     def __init__(self, items: list[tuple[int, str]], chars_per_error: int, min_chars: int):
-        self.items, self.whole = [], {}
+        self.items, self.min_chars = [], min_chars
         found: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
-            if len(text) < min_chars:
-                self.whole.setdefault(text, []).append(item_id)
-                continue
-            errors = len(text) // chars_per_error
+            errors = len(text) // chars_per_error if len(text) >= min_chars else 0
             for at, piece in pieces(text, errors):
                 found.setdefault(piece, []).append((len(self.items), at))
             self.items.append((item_id, text, errors))
@@ -85,14 +87,17 @@ class Benchmark:
 
     def matches(self, text: str) -> Iterator[tuple[int, int, int, int]]:
         """(item id, errors, start, end) of the closest passage for each item within its error budget."""
-        for item_id in self.whole.get(text, ()):
-            yield item_id, 0, 0, len(text)
         begins: dict[int, list[int]] = {}
         for end, (length, places) in self.automaton.iter(text) if self.searchable else ():
             for number, at in places:
                 begins.setdefault(number, []).append(end + 1 - length - at)
         for number, all_begins in begins.items():
             item_id, item, budget = self.items[number]
+            if len(item) < self.min_chars:
+                for begin in (b for b in all_begins if whole_words(text, b, b + len(item))):
+                    yield item_id, 0, begin, begin + len(item)
+                    break
+                continue
             best, done = (budget + 1, 0, 0), -1
             for begin in sorted(set(all_begins)):
                 low, high = max(0, begin - budget), begin + len(item) + budget

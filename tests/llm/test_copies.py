@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
@@ -155,7 +156,8 @@ def test_items_are_found_within_their_budget(spark):
     letters = "abcdefghijklmnopqrstuvwxyz    "
     items = [(i, "".join(rng.choice(letters) for _ in range(rng.randint(40, 200)))) for i in range(12)]
     items += [(90, None), (91, ""), (92, "short item"), (93, items[0][1])]
-    docs = [(1000, None), (1001, ""), (1002, "Short  ITEM"), (1003, "a short item in a text")]
+    docs = [(1000, None), (1001, ""), (1002, "Short  ITEM"), (1003, "a short item in a text"), (1004, "a short itemised text"),
+            (1005, "Short items, then a (short\nitem)."), (1006, "a short  iten")]
     for i in range(80):
         item = list(rng.choice(items[:12])[1])
         for _ in range(rng.randint(0, 16)):
@@ -165,8 +167,9 @@ def test_items_are_found_within_their_budget(spark):
     for doc, text in docs:
         for number, item in items:
             item, plain = decontaminate.normalise(item), decontaminate.normalise(text)
-            if item and (item == plain if len(item) < 32 else edit_distance_inside(item, plain) <= len(item) // 16):
+            if item and (re.search(rf"\b{item}\b", plain) if len(item) < 32 else edit_distance_inside(item, plain) <= len(item) // 16):
                 expected.add((doc, number))
+    assert {doc for doc, number in expected if number == 92} == {1002, 1003, 1005}
     docs = spark.createDataFrame(docs, "doc_id long, text string").withColumn("item_id", F.lit("mine"))
     items = spark.createDataFrame(items, "item_id long, text string")
     for block_chars in (10**6, 300):
