@@ -20,12 +20,15 @@ little more memory than its characters.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from relweave.llm.words import hash_windows, mix
+from relweave.llm.words import hash_windows, mix, slices
 
 GRAM = 24
 WINDOW = 64
@@ -33,6 +36,8 @@ ENTRY = np.dtype([("hash", ">u8"), ("position", ">u4")])
 #: Hashes looked at in one go. The lowest bits of a hash give way to its place among them, so that equal ones differ.
 _BLOCK = 1 << 20
 _PLACE = np.uint64(_BLOCK - 1)
+#: Texts whose results leave a task together.
+_BATCH_BYTES = 1 << 21
 
 
 def _window_minima(keys: np.ndarray, window: int) -> np.ndarray:
@@ -61,7 +66,7 @@ def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> np.ndarray:
         found = np.empty(len(at), dtype=ENTRY)
         found["hash"], found["position"] = hashes[at], at + start
         chosen.append(found[1:] if chosen and found["position"][0] == chosen[-1]["position"][-1] else found)
-    return np.concatenate(chosen)
+    return np.concatenate(chosen, dtype=ENTRY)
 
 
 def entries(mark: str) -> np.ndarray:
@@ -69,26 +74,41 @@ def entries(mark: str) -> np.ndarray:
     return np.frombuffer(bytes.fromhex(mark), dtype=ENTRY)
 
 
-def match_share(a: str, b: str) -> float:
+def match_share(a: np.ndarray, b: np.ndarray) -> float:
     """Share of the entries of two fingerprints that have a partner in the other."""
-    if a == b:
-        return 1.0
-    (left, n_left), (right, n_right) = (np.unique(entries(m)["hash"], return_counts=True) for m in (a, b))
+    if not len(a) or not len(b):
+        return float(len(a) == len(b))
+    (left, n_left), (right, n_right) = (np.unique(x["hash"], return_counts=True) for x in (a, b))
     _, i, j = np.intersect1d(left, right, assume_unique=True, return_indices=True)
-    return float(2 * np.minimum(n_left[i], n_right[j]).sum() / (n_left.sum() + n_right.sum()))
-
-
-def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
-    """The fingerprint of a text column, as a string."""
-    def run(texts: pa.Array) -> pa.Array:
-        return pa.array([winnow(t.as_py() or "", gram, window).tobytes().hex() for t in texts], pa.string())
-
-    return F.arrow_udf(run, "string")(text)
-
-
-def likeness(a: Column, b: Column) -> Column:
-    """How alike two fingerprint columns are, from 0 to 1."""
-    def run(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([match_share(x.as_py(), y.as_py()) for x, y in zip(left, right, strict=True)], pa.float64())
-
-    return F.arrow_udf(run, "double")(a, b)
+    return float(2 * np.minimum(n_left[i], n_right[j]).sum() / (len(a) + len(b)))
+
+
+def fingerprint_texts(rows: DataFrame, text_col: str, compare_with: Sequence[str] = (), gram: int = GRAM, window: int = WINDOW) -> DataFrame:
+    """``rows`` with ``fingerprint`` of ``text_col`` in its place.
+
+    Each text column in ``compare_with`` gives way to ``<name>_fingerprint`` and
+    ``near_<name>``, how alike it is to ``text_col``, from 0 to 1.
+    """
+    texts = [text_col, *compare_with]
+    kept = [c for c in rows.columns if c not in texts]
+    added = ["fingerprint", *(name for c in compare_with for name in (f"{c}_fingerprint", f"near_{c}"))]
+    clashes = set(kept) & set(added)
+    if clashes:
+        raise ValueError(f"rename the columns {sorted(clashes)} first")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 0, _BATCH_BYTES):
+                columns: list[list] = [[] for _ in added]
+                for row in zip(*part.columns[:len(texts)], strict=True):
+                    own, *others = (winnow((t.as_py() or b"").decode(), gram, window) for t in row)
+                    values = [own.tobytes().hex()]
+                    for other in others:
+                        values += [other.tobytes().hex(), match_share(own, other)]
+                    for column, value in zip(columns, values, strict=True):
+                        column.append(value)
+                yield pa.record_batch([*part.columns[len(texts):], *map(pa.array, columns)], [*kept, *added])
+
+    schema = T.StructType([*(rows.schema[c] for c in kept),
+                           *(T.StructField(c, T.DoubleType() if c.startswith("near_") else T.StringType()) for c in added)])
+    return rows.select(*[F.col(c).cast("binary") for c in texts], *kept).mapInArrow(run, schema)

@@ -54,9 +54,11 @@ def test_shared_passages_share_an_entry():
 def test_columns(spark):
     text = " ".join(f"word{i * i}" for i in range(400))
     rows = [(1, text, text), (2, None, ""), (3, "", "x"), (4, text, text[:len(text) * 3 // 4]), (4, text, "other words" * 99), (None, "x", "x")]
-    table = spark.createDataFrame(rows, "doc_id long, text string, other string").withColumn("fingerprint", F.lit(0))
-    marked = table.withColumns({"a": fingerprints.fingerprint(F.col("text")), "b": fingerprints.fingerprint(F.col("other"))})
-    got = marked.withColumn("like", fingerprints.likeness(F.col("a"), F.col("b"))).collect()
-    assert [r.like for r in got] == [1, 1, 0, pytest.approx(0.86, abs=0.05), 0, 1]
-    assert got[0].a == got[3].a and got[1].a == "" and len(fingerprints.entries(got[0].a)) * 24 == len(got[0].a)
-    assert marked.limit(0).count() == 0
+    table = spark.createDataFrame(rows, "doc_id long, text string, other string").withColumn("hash", F.lit(0))
+    got = fingerprints.fingerprint_texts(table, "text", ["other"]).collect()
+    assert [r.near_other for r in got] == [1, 1, 0, pytest.approx(0.86, abs=0.05), 0, 1]
+    assert got[0].fingerprint == got[3].fingerprint == got[0].other_fingerprint and got[1].fingerprint == "" and got[0].hash == 0
+    assert [int(p) for p in fingerprints.entries(got[0].fingerprint)["position"]] == [p for p, _ in chosen(text, 24, 64)]
+    assert fingerprints.fingerprint_texts(table.limit(0), "text").columns == ["doc_id", "other", "hash", "fingerprint"]
+    with pytest.raises(ValueError, match="fingerprint"):
+        fingerprints.fingerprint_texts(table.withColumn("fingerprint", F.lit(1)), "text")
