@@ -148,3 +148,39 @@ def carry_last(df: DataFrame, keys: list[str], order_col: str, value: Column, ou
     joined = x.join(carried, [*keys, _BUCKET], "left")
     best = F.coalesce(F.col("_cl_in"), F.col("_cl_carry"))
     return joined.withColumn(out, best["_v"]).drop(_BUCKET, "_cl_tag", "_cl_in", "_cl_carry")
+
+
+def carry_next(df: DataFrame, keys: list[str], order_col: str, value: Column, out: str,
+               buckets: int | None = None) -> DataFrame:
+    """Add ``out``: the earliest non-null ``value`` of a later row with the same ``keys`` (``carry_last`` looking ahead)."""
+    back = df.withColumn("_cn_order", -F.col(order_col))
+    return carry_last(back, keys, "_cn_order", value, out, buckets).drop("_cn_order")
+
+
+def prefix_max(df: DataFrame, order_col: str, value: str, out: str, buckets: int | None = None) -> DataFrame:
+    """Add ``out``: the largest ``value`` of all rows with a smaller ``order_col`` (unique); null for the first.
+
+    Windows run inside ranges of the order; the largest value of all earlier
+    ranges comes from a table with one row a range.
+    """
+    x = with_order_bucket(df, order_col, buckets)
+    earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    tops = x.groupBy(_BUCKET).agg(F.max(value).alias("_pm_top")).select(_BUCKET, F.max("_pm_top").over(earlier).alias("_pm_before"))
+    inside = Window.partitionBy(_BUCKET).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    x = x.withColumn("_pm_in", F.max(value).over(inside)).join(F.broadcast(tops), _BUCKET)
+    return x.withColumn(out, F.greatest("_pm_in", "_pm_before")).drop(_BUCKET, "_pm_in", "_pm_before")
+
+
+def number_within(df: DataFrame, keys: list[str], order_col: str, out: str, buckets: int | None = None) -> DataFrame:
+    """Add ``out``: 1, 2, 3, ... within ``keys`` in ``order_col`` order (unique within a key).
+
+    A key is numbered range by range, so one that holds a third of all rows is
+    spread over every range.
+    """
+    x = with_order_bucket(df, order_col, buckets)
+    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    counts = x.groupBy(*keys, _BUCKET).agg(F.count("*").alias("_nw_n")).select(
+        *keys, _BUCKET, F.coalesce(F.sum("_nw_n").over(before), F.lit(0)).alias("_nw_before"))
+    x = x.withColumn("_nw_in", F.row_number().over(Window.partitionBy(*keys, _BUCKET).orderBy(order_col)))
+    return x.join(counts, [*keys, _BUCKET]).withColumn(out, (F.col("_nw_before") + F.col("_nw_in")).cast("long")).drop(
+        _BUCKET, "_nw_before", "_nw_in")

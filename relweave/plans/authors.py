@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relweave.functions.text import trim_space
-from relweave.operators.sequence import carry_last, number_rows
+from relweave.operators.sequence import carry_last, carry_next, number_rows, number_within, prefix_max
 from relweave.operators.snapshots import SnapshotTable
 from relweave.session import materialize, work_dir
 from relweave.sources.tables import Tables
@@ -192,3 +192,49 @@ SELECT affiliation, count(*) AS num_changes FROM c
 WHERE affiliation IS NOT NULL AND coalesce(TRY_CAST(trim(affiliation, ' \t\r\n') AS INTEGER) NOT IN (1, 2, 3), true)
 GROUP BY affiliation
 """
+
+
+# --- versions and delays -----------------------------------------------------------------------
+
+def author_history(classified: DataFrame) -> DataFrame:
+    """Every version of every author, with the changes that began and ended it, from classified changes.
+
+    An insert, or an update that changes a value, begins a version; the author's
+    next version or deletion ends it. The versions without an end are the
+    current authors.
+    """
+    same = F.lit(True)
+    for c in ("name", "email", "affiliation"):
+        same = same & F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+    starts = (F.col("applied") == "INSERT") | ((F.col("applied") == "UPDATE") & ~same)
+    turns = materialize(classified.withColumn("starts", starts).filter((F.col("applied") == "DELETE") | F.col("starts")))
+    ended = carry_next(turns, ["aid"], "change_id", F.struct("change_id", "changed_at"), "end").filter("starts")
+    return number_within(materialize(ended), ["aid"], "change_id", "version").select(
+        "aid", "version", F.col("new_name").alias("name"), F.col("new_email").alias("email"),
+        F.col("new_affiliation").cast("int").alias("affiliation"), F.col("change_id").alias("from_change"),
+        F.col("end.change_id").alias("to_change"), F.col("changed_at").alias("valid_from"), F.col("end.changed_at").alias("valid_to"))
+
+
+def author_history_job(spark: SparkSession, base: str) -> DataFrame:
+    return author_history(materialize(classify_changes(Tables(spark, base).author_changes)))
+
+
+def feed_latency(changes: DataFrame) -> DataFrame:
+    """How many seconds each change was logged after a later one of the feed: what a reader in feed order must allow for."""
+    rows = materialize(changes.select("change_id", "changed_at").dropDuplicates(["change_id"]))
+    late = F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("latest_before")) / 1e6
+    return prefix_max(rows, "change_id", "changed_at", "latest_before").select(
+        "change_id", "changed_at", "latest_before", F.greatest(F.coalesce(late, F.lit(0.0)), F.lit(0.0)).alias("late_seconds"))
+
+
+def author_feed_latency_job(spark: SparkSession, base: str) -> DataFrame:
+    return feed_latency(Tables(spark, base).author_changes)
+
+
+AUTHOR_FEED_LATENCY_SQL = """
+WITH c AS (SELECT DISTINCT change_id, changed_at FROM author_changes),
+b AS (SELECT *, max(changed_at) OVER (ORDER BY change_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before FROM c)
+SELECT change_id, changed_at, latest_before,
+       greatest(coalesce(date_diff('microsecond', changed_at, latest_before) / 1e6, 0.0), 0.0) AS late_seconds
+FROM b
+"""

@@ -13,12 +13,12 @@ result in plain SQL over tables of the same names; the tests compare both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relweave.operators.checks import null_counts
 from relweave.operators.snapshots import SnapshotTable
-from relweave.session import work_dir
+from relweave.session import materialize, work_dir
 from relweave.sources.tables import Tables
 
 
@@ -474,3 +474,44 @@ FROM ({ENRICH_INVOICES_SQL}) GROUP BY 1, 2
 def store_monthly_revenue_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return monthly_revenue(enrich_invoices(t.store_invoices, t.invoice_lines))
+
+
+# --- what sells together -------------------------------------------------------------------
+
+def albums_bought_together(lines: DataFrame, tracks: DataFrame, albums: DataFrame, k: int = 3, piece: int = 1000) -> DataFrame:
+    """For each album, the ``k`` others that share the most invoices with it.
+
+    The albums of an invoice with more than ``piece`` of them are dealt into
+    pieces, each paired with the whole invoice in its own join group. Of an
+    album's partners every task passes on its best ``k`` only, so no task holds
+    all partners of a popular album.
+    """
+    sold = tracks.filter("album_id is not null").select("track_id", "album_id")
+    baskets = unique_lines(lines.select("invoice_line_id", "invoice_id", "track_id")).join(sold, "track_id").select(
+        "invoice_id", "album_id").distinct()
+    sizes = baskets.groupBy("invoice_id").agg(F.ceil(F.count("*") / piece).cast("int").alias("pieces"))
+    baskets = materialize(baskets.join(sizes, "invoice_id"))
+    whole = baskets.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).drop("pieces")
+    dealt = baskets.select("invoice_id", F.pmod(F.xxhash64("album_id"), F.col("pieces")).cast("int").alias("at"),
+                           F.col("album_id").alias("other_album_id"))
+    shared = (whole.join(dealt, ["invoice_id", "at"]).filter("album_id <> other_album_id")
+              .groupBy("album_id", "other_album_id").agg(F.count("*").alias("num_invoices")))
+    best = Window.partitionBy("album_id").orderBy(F.desc("num_invoices"), "other_album_id")
+    top = shared.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k)
+    titles = albums.select(F.col("album_id").alias("other_album_id"), F.col("title").alias("other_title"))
+    return top.join(titles, "other_album_id", "left").select("album_id", "place", "other_album_id", "other_title", "num_invoices")
+
+
+ALBUMS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT l.invoice_id, t.album_id FROM invoice_lines l JOIN catalog_tracks t USING (track_id) WHERE t.album_id IS NOT NULL),
+p AS (SELECT x.album_id, y.album_id AS other_album_id, count(*) AS num_invoices
+      FROM b x JOIN b y ON x.invoice_id = y.invoice_id AND x.album_id <> y.album_id GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY album_id ORDER BY num_invoices DESC, other_album_id) AS INTEGER) AS place FROM p)
+SELECT r.album_id, place, other_album_id, a.title AS other_title, num_invoices
+FROM r LEFT JOIN catalog_albums a ON a.album_id = other_album_id WHERE place <= 3
+"""
+
+
+def albums_bought_together_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return albums_bought_together(t.invoice_lines, t.catalog_tracks, t.catalog_albums)

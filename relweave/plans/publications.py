@@ -320,6 +320,19 @@ def journal_facts(journals: DataFrame, articles: DataFrame) -> DataFrame:
         F.expr("numsum div 12").cast("long").alias("AvgNumOfArticlesPerMonth"))
 
 
+def issue_coverage(journals: DataFrame) -> DataFrame:
+    """Per journal (ISSN and title), the years it has issues in, and the runs of years missing between them.
+
+    A year is four digits, so a journal's list is short however many issues it has.
+    """
+    year = F.when(F.col("Year").rlike(r"\A[0-9]{4}\z"), F.col("Year")).cast("int")
+    years = journals.groupBy("ISSN", F.col("Title").alias("JournalName")).agg(F.sort_array(F.collect_set(year)).alias("years"))
+    earlier = F.slice("years", F.lit(1), F.greatest(F.size("years") - 1, F.lit(0)))
+    later = F.slice("years", F.lit(2), F.greatest(F.size("years") - 1, F.lit(0)))
+    between = F.zip_with(earlier, later, lambda a, b: F.struct((a + 1).alias("first_year"), (b - 1).alias("last_year")))
+    return years.withColumn("gaps", F.filter(between, lambda gap: gap["first_year"] <= gap["last_year"]))
+
+
 def top_authors(facts: DataFrame, k: int = 10) -> DataFrame:
     return (facts.orderBy(F.col("NumArticles").desc(), F.col("AuthorID").asc()).limit(k)
             .select("AuthorID", "AuthorName", "NumArticles"))
@@ -428,6 +441,10 @@ def journal_fact_null_issn_job(spark: SparkSession, base: str) -> DataFrame:
     return journal_fact_null_issn(journal_facts(store.journals, store.articles))
 
 
+def journal_issue_coverage_job(spark: SparkSession, base: str) -> DataFrame:
+    return issue_coverage(pub_journals_job(spark, base))
+
+
 def coauthor_pairs_job(spark: SparkSession, base: str) -> DataFrame:
     return coauthor_pairs(materialize(store_job(spark, base).article_authors))
 

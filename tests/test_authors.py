@@ -114,3 +114,32 @@ def test_small_scenario(spark):
     assert len(log) == 7
     assert sorted(tuple(r) for r in result.rejects.collect()) == [
         (7, 5, "bad_email"), (10, 2, "bad_op"), (11, 2, "duplicate_key")]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_versions_follow_the_log(spark, scale):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    changes = pd.read_parquet(os.path.join(base, "author_changes.parquet")).drop_duplicates("change_id").set_index("change_id")
+    authors, audit, _ = replay(changes.reset_index())
+    versions = {}
+    for _, change, kind, old, new in audit:
+        mine = versions.setdefault(int(changes.aid[change]), [])
+        if old != new:
+            if mine and mine[-1][2] is None:
+                mine[-1][2] = change
+            if kind != "DELETE":
+                mine.append([new, change, None])
+    got = A.author_history_job(spark, base).collect()
+    images = [(r.aid, r.version, "{Name:%s Email:%s Affiliation:%s}" % (r.name, r.email, AFF[r.affiliation]), r.from_change, r.to_change)
+              for r in got]
+    assert normalise(images) == normalise([(aid, i, *v) for aid, mine in versions.items() for i, v in enumerate(mine, 1)])
+    assert all(r.valid_from == changes.changed_at[r.from_change] for r in got)
+    assert all(r.valid_to == (None if r.to_change is None else changes.changed_at[r.to_change]) for r in got)
+    assert normalise([(r.aid, r.name, r.email, r.affiliation) for r in got if r.to_change is None]) == normalise(authors)
+
+
+def test_latency_example(spark):
+    times = [dt.datetime(2024, 1, 1, 10, m) for m in (0, 5, 1, 6)]
+    rows = spark.createDataFrame([*enumerate(times), (2, times[2])], "change_id long, changed_at timestamp_ntz")
+    got = A.feed_latency(rows).orderBy("change_id").collect()
+    assert [r.late_seconds for r in got] == [0, 0, 240, 0] and [r.latest_before for r in got] == [None, times[0], times[1], times[1]]

@@ -1,6 +1,6 @@
 """Report filing: names, holds, replacement of same-named reports, and folders left untouched."""
 
-from relweave.plans.reports import file_reports, read_reports, store_reports
+from relweave.plans.reports import file_reports, read_reports, replay_calls, store_reports
 
 DOCS = "doc_id long, customer string, year string, quarter string, content binary"
 
@@ -24,3 +24,15 @@ def test_filing(spark, tmp_path):
     assert back == {"Acme.2021.Q2.pdf": (9, b"nine", "2021"), "Bolt.2021.Q2.pdf": (3, b"b", "2021")}
     assert sorted(p.name for p in (tmp_path / "reports" / "year=2021" / "quarter=Q2").iterdir()) == [
         "customer=Acme", "customer=Bolt"]
+
+
+def test_calls_on_one_busy_folder(spark):
+    actions = [("store", "a"), ("lock", None), ("lock", None), ("store", "b"), ("release", None), ("store", None), ("store", "c"), ("Lock", None)] * 30
+    rows = [(i, action, "A. B", "2021", "Q2", content) for i, (action, content) in enumerate(actions)]
+    rows += [(-2, "lock", "C", "2021", "Q1", None), (900, "lock", "A. B", "2021", "Q2", None), (900, "lock", "A. B", "2021", "Q2", None), (5000, "view", "D", "1", "Q1", None)]
+    calls = spark.createDataFrame(rows, "call_id long, action string, customer string, year string, quarter string, content string")
+    replay = replay_calls(calls)
+    found = {r.customer: (r.file_name, r.report_call_id, r.num_stored, r.num_blocked, r.num_failed_locks, r.locked) for r in replay.folders.collect()}
+    assert found == {"A. B": ("A. B.2021.Q2.pdf", 238, 60, 30, 30, True), "C": ("C.2021.Q1.pdf", None, 0, 0, 0, True)}
+    assert [(r.doc_id, bytes(r.content)) for r in replay.reports.collect()] == [(238, b"c")]
+    assert sorted(r.call_id for r in replay.blocked.collect()) == list(range(3, 240, 8))

@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from relweave.plans import authors, hr, incidents, media, strikes
+from relweave.plans import authors, hr, incidents, media, reports, strikes
 from tests.compare import assert_same
 
-MODULES = [media, hr, strikes, incidents, authors]
+MODULES = [media, hr, strikes, incidents, authors, reports]
 CASES = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and hasattr(m, name[:-4].lower() + "_job")]
 
