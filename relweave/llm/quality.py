@@ -7,9 +7,10 @@ mean, weighted by line length, is the document's raw quality. A logistic curve
 fitted on the training documents turns it into the probability of label 1.
 
 Only documents are labelled, so in training each line carries its document's
-label. The model is fitted on at most ``max_docs`` labelled documents; only
-their line features reach the driver. Lines longer than a block of text are
-read whole.
+label. The model is fitted on at most ``max_docs`` labelled documents of at most
+``max_lines`` lines; only their line features reach the driver. Every text is
+scored whole: the features of one with many lines are made block by block, and
+its chain is summed over many stretches of lines at once, which are then joined.
 
 Defined cases: a null text counts as empty; an empty text is one empty line and
 gets a score like any other; without labelled documents every score is 0.5;
@@ -31,6 +32,10 @@ from relweave.llm.words import text_groups
 from relweave.sources.tables import read_table
 
 THRESHOLD = 0.7
+#: Texts with more lines are scored in blocks of about so many bytes, each read with a few lines around it.
+MANY_LINES = 4096
+BLOCK_BYTES = 1 << 18
+AROUND = 4
 OWN = ("upper", "digit", "shout", "symbol", "word_length", "repeated")
 WIDTH = 3 * len(OWN) + 1
 #: Characters and words of ordinary text that every line is taken to have besides its own, so that a few odd
@@ -47,7 +52,7 @@ _CLASSES[3, [ord(c) for c in "#$%&*+/<=>@[\\]^_`{|}~"]] = 1
 def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(features of all lines, line lengths, first line of each text and the end)."""
     parts, lengths, counts = [], [], []
-    for first, last, words, spans, _ in text_groups(texts):
+    for first, last, words, spans, begins in text_groups(texts):
         data = b"\n".join(texts[first:last])
         codes = np.frombuffer(data + b"\n", dtype=np.uint8)
         ends = np.flatnonzero(codes == 10)
@@ -57,8 +62,11 @@ def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
                   for row in _CLASSES]
         at = np.searchsorted(spans[0], np.append(starts, len(codes)))
         n_words = np.diff(at)
-        again = np.zeros(len(words) + 1)
-        again[2:] = np.cumsum((words[1:] == words[:-1]) | np.append(False, words[2:] == words[:-2])) if len(words) > 1 else 0
+        begins = begins[(begins > 0) & (begins < len(words))]
+        same = np.zeros((2, len(words) + 2), dtype=bool)  # as the word before, and the one before that, in the same text
+        same[0, 1:len(words)], same[1, 2:len(words)] = words[1:] == words[:-1], words[2:] == words[:-2]
+        same[0, begins] = same[1, begins] = same[1, begins + 1] = False
+        again = np.append(0, np.cumsum(same.any(axis=0)[:len(words)]))
         repeated = (again[at[1:]] - again[at[:-1]]) / (n_words + USUAL_WORDS)
         spread = (size - USUAL_WORD_LENGTH * n_words) / (size + USUAL_CHARS)
         own = np.stack([*shares, spread, repeated], axis=1) * 3
@@ -75,6 +83,18 @@ def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return np.concatenate(parts), np.concatenate(lengths), bounds
 
 
+def line_blocks(text: bytes) -> Iterator[tuple[bytes, int, int]]:
+    """``text`` in blocks of whole lines: (lines, how many of the first are only there to be read along, how many count)."""
+    breaks = np.flatnonzero(np.frombuffer(text, dtype=np.uint8) == 10)
+    starts = np.append(0, breaks + 1)
+    first = 0
+    while first < len(starts):
+        last = max(int(np.searchsorted(starts, starts[first] + BLOCK_BYTES)), first + 1)
+        begin, end = max(first - AROUND, 0), min(last + AROUND, len(starts))
+        yield text[starts[begin]:starts[end] - 1 if end < len(starts) else len(text)], first - begin, last - first
+        first = last
+
+
 class LineField:
     """Two-state chain: ``weights`` score a line as good against bad, ``bonds[a, b]`` a step from state a to b."""
 
@@ -109,6 +129,60 @@ class LineField:
         good = ahead * back
         return good[:, 1] / good.sum(axis=1), steps
 
+    def chain_marginals(self, score: np.ndarray) -> np.ndarray:
+        """Probability that each line is good for one long text, from its lines' scores.
+
+        The lines are cut into stretches of equal length. What a stretch does to
+        the state before it is a 2 x 2 matrix; all are built at once, then joined,
+        so the steps taken one by one grow with the square root of the lines.
+        """
+        n, width = len(score), int(len(score)**0.5) + 1
+        rows = -(-n // width)
+        odds = np.exp(np.append(np.clip(score, -30, 30), np.zeros(rows * width - n))).reshape(rows, width)
+        inside = (np.arange(rows * width) < n).reshape(rows, width)
+        step = np.exp(self.bonds)
+
+        def move(at: int) -> np.ndarray:
+            """Matrices of the lines at one place of all stretches; places past the end change nothing."""
+            local = np.stack([np.ones(rows), odds[:, at]], axis=1) / (1 + odds[:, at, None])
+            moves = step * local[:, None, :]
+            if at == 0:
+                moves[0] = local[0]
+            return np.where(inside[:, at, None, None], moves, np.eye(2))
+
+        whole = np.broadcast_to(np.eye(2), (rows, 2, 2))
+        for at in range(width):
+            whole = whole @ move(at)
+            whole = whole / whole.sum(axis=(1, 2), keepdims=True)
+        ahead, back = np.full((rows, 2), 0.5), np.ones((rows, 2))
+        for row in range(1, rows):
+            ahead[row] = ahead[row - 1] @ whole[row - 1]
+            ahead[row] /= ahead[row].sum()
+        for row in range(rows - 1, 0, -1):
+            back[row - 1] = whole[row] @ back[row]
+            back[row - 1] /= back[row - 1].sum()
+        good = np.empty((rows, width))
+        for at in range(width):
+            ahead = (ahead[:, None, :] @ move(at))[:, 0]
+            ahead /= ahead.sum(axis=1, keepdims=True)
+            good[:, at] = ahead[:, 1]
+        for at in range(width - 1, -1, -1):
+            both = good[:, at] * back[:, 1]
+            good[:, at] = both / (both + (1 - good[:, at]) * back[:, 0])
+            back = (move(at) @ back[:, :, None])[:, :, 0]
+            back /= back.sum(axis=1, keepdims=True)
+        return good.ravel()[:n]
+
+    def long_quality(self, text: bytes) -> float:
+        """Length-weighted mean marginal of a text with many lines."""
+        scores, lengths = [], []
+        for block, skip, count in line_blocks(text):
+            features, size, _ = line_features([block])
+            scores.append(features[skip:skip + count] @ self.weights)
+            lengths.append(size[skip:skip + count])
+        length = np.concatenate(lengths)
+        return float(self.chain_marginals(np.concatenate(scores)) @ length / length.sum())
+
     def raw_quality(self, features: np.ndarray, lengths: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Length-weighted mean marginal of each text."""
         good, _ = self.marginals(features, bounds)
@@ -141,12 +215,17 @@ class LineField:
     def quality(self, texts: list[bytes]) -> np.ndarray:
         """Probability of label 1 for each text."""
         a, b = self.curve
-        return 1 / (1 + np.exp(-(a * (self.raw_quality(*line_features(texts)) - 0.5) + b)))
+        long = np.array([t.count(b"\n") >= MANY_LINES for t in texts], dtype=bool)
+        raw = np.empty(len(texts))
+        raw[long] = [self.long_quality(t) for t, many in zip(texts, long, strict=True) if many]
+        if not long.all():
+            raw[~long] = self.raw_quality(*line_features([t for t, many in zip(texts, long, strict=True) if not many]))
+        return 1 / (1 + np.exp(-(a * (raw - 0.5) + b)))
 
 
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-        max_docs: int = 4000) -> LineField | None:
-    """Train on at most ``max_docs`` rows of ``labelled``; None if there are none."""
+        max_lines: int = 2000) -> LineField | None:
+    """Train on the rows of ``labelled`` with at most ``max_lines`` lines; None if there are none."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             features, lengths, bounds = line_features([t or b"" for t in batch.column(0).to_pylist()])
@@ -156,7 +235,8 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
             yield pa.record_batch([*(pa.array(c, pa.binary()) for c in columns), batch.column(1)],
                                   ["features", "lengths", "label"])
 
-    sample = labelled.select(F.col(text_col).cast("binary"), F.col(label_col).cast("int"))
+    lines = F.length(F.regexp_replace(text_col, r"[^\n]+", "")) + 1
+    sample = labelled.filter(F.coalesce(lines, F.lit(1)) <= max_lines).select(F.col(text_col).cast("binary"), F.col(label_col).cast("int"))
     rows = sample.mapInArrow(run, "features binary, lengths binary, label int").collect()
     if not rows:
         return None

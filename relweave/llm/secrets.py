@@ -36,8 +36,9 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _OPERATOR = re.compile(r"[:=]")
 _STATEMENT = re.compile(r"""
-    ["']?([A-Za-z_][A-Za-z0-9_.-]*)["']?        # the name
-    [ \t]*(?::=|=>|[:=])[ \t]*                  # assigned
+    (?<![A-Za-z0-9_.-])[0-9.-]*+                # a run of letters, digits, dots and dashes is tried once
+    ([A-Za-z_][A-Za-z0-9_.-]*+)["']?            # the name
+    [ \t]*+(?::=|=>|[:=])[ \t]*+                # assigned
     (?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"',;(){}\[\]]+))  # a quoted literal, or a bare one or a name
 """, re.VERBOSE)
 _NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_.-]*\Z")

@@ -127,3 +127,25 @@ def test_predictive_probabilities_sum_to_one():
     for context in (0, ord("a"), ord("b"), ord("z")):
         cells = np.append(predictions.words, unknown) | np.uint64(context)
         assert predictions.look_up(cells)[1].sum() == pytest.approx(1)
+
+
+def test_texts_with_many_lines_score_like_others(monkeypatch):
+    rng = np.random.default_rng(8)
+    field = quality.LineField()
+    field.weights, field.bonds = rng.standard_normal(quality.WIDTH), rng.standard_normal((2, 2))
+    features = rng.standard_normal((1000, quality.WIDTH))
+    for n in (1, 2, 3, 10, 997, 1000):
+        expected, _ = field.marginals(features[:n], np.array([0, n]))
+        assert np.allclose(field.chain_marginals(features[:n] @ field.weights), expected)
+    lines = [b" ".join(rng.choice([b"word", b"A", b"77", b"?!", b"longer"], 1 + rng.integers(9))) for _ in range(3000)]
+    text = b"\n".join(lines)
+    whole = field.quality([text, b"", text[:500]])
+    monkeypatch.setattr(quality, "MANY_LINES", 10)
+    monkeypatch.setattr(quality, "BLOCK_BYTES", 700)
+    assert np.allclose(field.quality([text, b"", text[:500]]), whole)
+
+
+def test_ten_megabytes_of_short_lines():
+    field = quality.LineField()
+    field.weights[:] = 0.1
+    assert 0 < field.quality([b"ab\n" * 3_500_000])[0] < 1
