@@ -431,13 +431,17 @@ class StrikeDeliveries:
         self.spark = spark
         self.store = AppendTable(spark, root)
 
-    def load(self, raw: DataFrame, batch: int) -> bool:
+    def load(self, raw: DataFrame, batch: int, also: Sequence[str] = (), frames: dict[str, DataFrame] | None = None) -> bool:
+        """Load ``raw`` as delivery ``batch`` unless it is committed; incidents and rejects keep the columns ``also``.
+
+        ``airport_sources`` has those columns of the first row that names each new airport. ``frames`` are committed along.
+        """
         if self.store.has(batch):
             return False
         earlier = [b for b in self.store.batches() if b < batch]
         start = max([self.store.marks(b).get("max_aid", 0) for b in earlier], default=0)
         checked = check_reports(raw)
-        ranked = first_rows_per_rid(checked)
+        ranked = materialize(first_rows_per_rid(checked).select("line_no", "rid", "rid_num", "first", *LOAD_COLUMNS[1:], *also))
         kept = ranked.filter("first")
         duplicates = ranked.filter(~F.col("first"))
         known_airports = self.store.read("airports", earlier)
@@ -446,26 +450,59 @@ class StrikeDeliveries:
             duplicates = duplicates.unionByName(kept.join(loaded_rids, "rid_num", "left_semi"))
             kept = kept.join(loaded_rids, "rid_num", "left_anti")
         kept = materialize(kept)
+        unmatched = kept
         if known_airports is not None:
             matched = with_airport_ids(kept, known_airports, "airport", "origin")
-            fresh = build_airports(matched.filter(F.col("aid").isNull()).drop("aid"), start=start + 1)
-        else:
-            fresh = build_airports(kept, start=start + 1)
-        fresh = materialize(fresh.select(*AIRPORT_COLUMNS))
+            unmatched = materialize(matched.filter(F.col("aid").isNull()).drop("aid"))
+        fresh = materialize(build_airports(unmatched, start=start + 1).select(*AIRPORT_COLUMNS))
+        sources = first_by(unmatched, airport_key(F.col("airport"), F.col("origin")), ["line_no"], keep=["line_no", *also])
         all_airports = fresh if known_airports is None else known_airports.unionByName(fresh)
         survivors = kept.filter(~is_military(F.col("airline")))
-        incidents = code_incidents(with_airport_ids(survivors, all_airports, "airport", "origin"))
-        rejects = (checked.filter(F.col("reason").isNotNull()).select("line_no", "rid", "reason")
-                   .unionByName(duplicates.select("line_no", "rid", F.lit("duplicate_rid").alias("reason")))
+        incidents = code_incidents(with_airport_ids(survivors, all_airports, "airport", "origin"), also=also)
+        rejects = (checked.filter(F.col("reason").isNotNull()).select("line_no", "rid", "reason", *also)
+                   .unionByName(duplicates.select("line_no", "rid", F.lit("duplicate_rid").alias("reason"), *also))
                    .unionByName(kept.filter(is_military(F.col("airline")))
-                                .select("line_no", "rid", F.lit("military").alias("reason"))))
+                                .select("line_no", "rid", F.lit("military").alias("reason"), *also)))
         top = fresh.agg(F.max("aid")).first()[0]
         high = survivors.agg(F.max("rid_num")).first()[0]
-        self.store.append({"airports": fresh, "incidents": incidents, "rejects": rejects,
-                           "rids": kept.select("rid_num")}, batch,
+        tables = {"airports": fresh, "incidents": incidents, "rejects": rejects, "rids": kept.select("rid_num")}
+        if also:
+            tables["airport_sources"] = sources.select("line_no", *also)
+        self.store.append(tables | (frames or {}), batch,
                           marks={"max_aid": max(start, top or 0), "max_rid": max(self._mark("max_rid", batch), high or 0)})
         return True
 
+    def load_files(self, rows: DataFrame) -> bool:
+        """Load the files of ``rows`` (from ``read_strike_csv``) that are not loaded yet, all in one delivery.
+
+        The rows of all files are ranked together, so each rid and each airport
+        goes to the first file that brings it, as if the files came one by one,
+        and the number of jobs does not grow with the number of files. False if
+        every file is known.
+        """
+        loaded = self.store.read("files")
+        if loaded is not None:
+            rows = rows.join(loaded, "file_name", "left_anti")
+        files = materialize(rows.groupBy("file_name").agg(F.count("*").alias("records")))
+        if files.isEmpty():
+            return False
+        return self.load(rows, max(self.store.batches(), default=0) + 1, ["file_name", "record_no"], {"files": files})
+
+    def file_outcomes(self) -> DataFrame:
+        """Per loaded file with records: how many there are, what became of them, and the airports it added."""
+        def count(condition, name):
+            return F.count_if(condition).alias(name)
+
+        reason = F.col("reason")
+        rejects = self.store.read("rejects").groupBy("file_name").agg(
+            count(reason == "duplicate_rid", "duplicates"), count(reason == "military", "military"),
+            count(~reason.isin("duplicate_rid", "military"), "invalid"))
+        incidents = self.store.read("incidents").groupBy("file_name").agg(F.count("*").alias("incidents"))
+        airports = self.store.read("airport_sources").groupBy("file_name").agg(F.count("*").alias("new_airports"))
+        counts = ["incidents", "duplicates", "military", "invalid", "new_airports"]
+        return (self.store.read("files").join(incidents, "file_name", "left").join(rejects, "file_name", "left")
+                .join(airports, "file_name", "left").fillna(0, counts).select("file_name", "records", *counts))
+
     def _mark(self, name: str, batch: int) -> int:
         return max([self.store.marks(b).get(name, 0) for b in self.store.batches() if b < batch], default=0)
 

@@ -54,7 +54,7 @@ def article_values(xml: str | None) -> dict:
     except ElementTree.ParseError:
         return MALFORMED
     journal = article.find("PubDetails/Journal")
-    date = None if journal is None else journal.find("JournalIssue/PubDate")
+    date = None if journal is None else journal.find("JournalIssue[1]/PubDate")
     return {
         "malformed": False, "PMID": _pmid(article), "has_journal": journal is not None,
         "has_title": article.find("PubDetails/ArticleTitle") is not None,

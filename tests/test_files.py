@@ -1,7 +1,7 @@
 """Rows of deliveries that come as several files: their order, their columns and their broken records."""
 
 from relweave.plans.publications import load_article_files
-from relweave.plans.strikes import load_strike_files
+from relweave.plans.strikes import StrikeDeliveries, load_strike_files
 from relweave.sources.csv import STRIKE_CSV_COLUMNS, read_strike_csv, read_text_csv
 from relweave.sources.xml import read_article_files, read_article_texts
 
@@ -27,6 +27,13 @@ def test_csv_columns_by_name_and_empty_or_missing_fields(spark, tmp_path):
         (7, 1, None, "7", None)]
 
 
+def test_csv_files_may_have_any_number_of_columns(spark, tmp_path):
+    (tmp_path / "1.csv").write_text(",".join(f"c{i}" for i in range(150)) + ",rid\n" + ",".join(map(str, range(150))) + ",7\n", encoding="utf-8")
+    (tmp_path / "2.csv").write_text("rid,c3\n8,x\n", encoding="utf-8")
+    rows = read_text_csv(spark, str(tmp_path), ["rid", "c3", "c149"], "n").orderBy("n").collect()
+    assert [(r.rid, r.c3, r.c149) for r in rows] == [("7", "3", "149"), ("8", "x", None)]
+
+
 def test_xml_records_follow_file_name_then_place(spark, tmp_path):
     for name, pmids in (("a", range(2)), ("b", range(100, 900))):
         body = "".join(f'<Article PMID="{p}"><PubDetails/></Article>' for p in pmids)
@@ -79,6 +86,34 @@ def test_strike_files_load_once_however_often_delivered(spark, tmp_path):
         (5, "1.csv", 1, "", 1), (7, "1.csv", 4, "", 1)]
 
 
+def test_files_loaded_one_after_another(spark, tmp_path):
+    columns = ["rid", "aircraft", "airport", "flight_date", "airline", "origin", "flight_phase", "sky_conditions",
+               "pilot_warned_flag", "altitude_ft"]
+
+    folder = tmp_path / "delivered"
+    folder.mkdir()
+
+    def deliver(name, *rows):
+        lines = [f"{rid},Plane,{airport},3/7/2006 0:00,{airline},Ohio,Climb,Overcast,Y,0" for rid, airport, airline in rows]
+        (folder / f"{name}.csv").write_text("\n".join([",".join(columns), *lines]) + "\n", encoding="utf-8")
+
+    deliver("1", (5, "Field", "Wings"), (6, "Base", "Military"), ("x", "Nowhere", "Wings"), (5, "Other", "Wings"))
+    deliver("2", (5, "Field", "Wings"), (3, "FIELD", "Wings"), (4, "Lake", "Wings"))
+    deliver("3", (5, "Field", "Wings"), (3, "FIELD", "Wings"), (4, "Lake", "Wings"))
+    store = StrikeDeliveries(spark, str(tmp_path / "tables"))
+
+    def outcomes():
+        return {r.file_name[-5]: tuple(r)[1:] for r in store.file_outcomes().collect()}
+
+    first = {"1": (4, 1, 1, 1, 1, 2), "2": (3, 2, 1, 0, 0, 1), "3": (3, 0, 3, 0, 0, 0)}
+    assert store.load_files(read_strike_csv(spark, str(folder))) and outcomes() == first
+    airports = {(r.aid, r.airportName) for r in store.airports().collect()}
+    assert not store.load_files(read_strike_csv(spark, str(folder)))
+    deliver("4", (9, "lake", "Wings"), (8, "Hill", "Wings"), (6, "Base", "Wings"))
+    assert store.load_files(read_strike_csv(spark, str(folder))) and outcomes() == first | {"4": (3, 2, 1, 0, 0, 1)}
+    assert {(r.aid, r.airportName) for r in store.airports().collect()} == airports | {(4, "Hill")}
+
+
 def test_article_files_outcomes(spark, tmp_path):
     def article(pmid, *names):
         authors = "".join(f"<Author><LastName>{n}</LastName></Author>" for n in names)

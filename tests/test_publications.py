@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from relweave.plans import publications as P
-from relweave.sources.xml import parse_article_records
+from relweave.sources.xml import article_values, parse_article_records
 from tests.compare import normalise
 
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -27,7 +27,7 @@ def parse(xml):
     d = root.find("PubDetails")
     journal = d.find("Journal") if d is not None else None
     title = d.find("ArticleTitle") if d is not None else None
-    pub = journal.find("JournalIssue/PubDate") if journal is not None else None
+    pub = journal.find("JournalIssue[1]/PubDate") if journal is not None else None
     authors = []
     author_list = d.find("AuthorList") if d is not None else None
     if author_list is not None:
@@ -218,3 +218,9 @@ def test_small_records(spark):
     assert sorted(tuple(r)[:2] for r in store.articles.collect()) == [(1, 1), (4, 2)]
     names = {r.AuthorID: r.AuthorName for r in P.author_facts(store.authors, store.article_authors).collect()}
     assert names == {1: "O''Hara, Sam S", 2: "Group,    "}
+
+
+def test_the_first_issue_counts_even_without_a_date():
+    issues = "<JournalIssue/><JournalIssue><PubDate><Year>1980</Year></PubDate></JournalIssue>"
+    found = article_values(f"<Article><PubDetails><Journal>{issues}<Title>J</Title></Journal></PubDetails></Article>")
+    assert found["has_journal"] and found["year"] is None
