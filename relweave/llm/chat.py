@@ -15,7 +15,7 @@ result is a list of segments, each with the flag whether it counts for the loss
 (the texts of the assistant do); joined, the segments are the formatted text.
 
 Defined cases: a null role or text counts as empty; a record of no declared
-layout has no turns; repeated turns are kept; turns that tie in their order are
+layout has no turns and is listed by ``undeclared_records``; repeated turns are kept; turns that tie in their order are
 ordered by role, then text; a conversation without turns has no row.
 """
 
@@ -33,6 +33,10 @@ LAYOUTS = {
     "instruction": ("OBJECT<instruction, output>", [("user", "$.instruction"), ("assistant", "$.output")]),
     "instruction_input": ("OBJECT<input, instruction, output>",
                           [("system", "$.instruction"), ("user", "$.input"), ("assistant", "$.output")]),
+    "instruction_text": ("OBJECT<input, instruction, output, text>",  # the text repeats the other three in some template
+                         [("system", "$.instruction"), ("user", "$.input"), ("assistant", "$.output")]),
+    "prompt_messages": ("OBJECT<messages: ARRAY<OBJECT<content, role>>, prompt>",  # the prompt is the first message again
+                        ("$.messages", "role", "content")),
     "messages": ("OBJECT<messages: ARRAY<OBJECT<content, role>>>", ("$.messages", "role", "content")),
     "conversations": ("OBJECT<conversations: ARRAY<OBJECT<from, value>>>", ("$.conversations", "from", "value")),
 }
@@ -71,6 +75,12 @@ def canonical_turns(record: Column) -> Column:
     return found
 
 
+def undeclared_records(records: DataFrame, id_col: str, record_col: str) -> DataFrame:
+    """``id, paths, record`` of the records that no layout fits, which formatting leaves out, with their field paths."""
+    return records.filter(canonical_turns(F.col(record_col)).isNull()).select(
+        F.col(id_col).alias("id"), field_paths(F.col(record_col)).alias("paths"), F.col(record_col).alias("record"))
+
+
 def _turn_list(items: Column, role: str, text: str, names: Column) -> Column:
     return F.transform(items, lambda m: F.struct(
         F.coalesce(F.try_element_at(names, m[role]), m[role], F.lit("")).alias("role"),

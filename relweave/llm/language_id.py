@@ -4,18 +4,18 @@ A text is read whole, in windows of ``WINDOW`` bytes. Two recurrent layers, one
 from each side, give every position a distribution over the languages; the
 document's distribution is the mean over its positions. Weights are trained
 here, by backpropagation through time in numpy, on a bounded sample of labelled
-rows (``max_docs`` texts of ``windows_per_doc`` windows).
+rows: ``windows_per_doc`` windows, spread over the whole text, of ``max_docs`` texts.
 
 Arrays are laid out features by windows, so that each step works on long rows.
 
 Defined cases: a null text and one without a letter are ``und`` with score 0;
 no labelled rows at all: every text is ``und``; a single language: everything
-with a letter is that language; repeated rows get equal results.
+with a letter is that language; repeated rows get equal results; of languages that
+tie, the first by name is given.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +30,6 @@ WINDOW = 32
 HIDDEN = 8
 UNKNOWN = "und"
 BLOCK_WINDOWS = 4096
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def cut_windows(text: bytes) -> np.ndarray:
@@ -152,11 +151,17 @@ class ByteTagger:
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
         max_docs: int = 4000, windows_per_doc: int = 16) -> ByteTagger | None:
     """Train on at most ``max_docs`` rows of ``labelled``; None if no row has a label and text."""
-    size = WINDOW * windows_per_doc
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for text in batch.column(0):
+                windows = cut_windows(text.as_py())
+                texts.append(windows[np.linspace(0, len(windows) - 1, min(windows_per_doc, len(windows))).astype(int)].tobytes())
+            yield pa.record_batch([pa.array(texts, pa.binary()), batch.column(1)], ["text", "lang"])
+
     labelled = labelled.filter(F.col(lang_col).isNotNull())
     sample = labelled.join(F.broadcast(spread_sample(labelled, id_col, max_docs)), id_col).filter(f"{text_col} <> ''")
-    middle = F.greatest(F.lit(1), F.floor((F.length(text_col) - size) * F.rand(5)).cast("int"))
-    rows = sample.select(F.substring(F.col(text_col), middle, F.lit(size)).cast("binary"), lang_col).limit(2 * max_docs).collect()
+    rows = sample.select(F.col(text_col).cast("binary"), lang_col).limit(2 * max_docs).mapInArrow(choose, "text binary, lang string").collect()
     if not rows:
         return None
     languages = sorted({lang for _, lang in rows})
@@ -173,7 +178,7 @@ def predict(docs: DataFrame, model: ByteTagger | None, id_col: str = "doc_id", t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            spoken = np.array([_LETTER.search(t) is not None for t in texts], dtype=bool)
+            spoken = np.array([any(map(str.isalpha, t)) for t in texts], dtype=bool)
             names, scores = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
             if model is not None and spoken.any():
                 shares = model.pool([t.encode() for t, s in zip(texts, spoken, strict=True) if s])

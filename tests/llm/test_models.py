@@ -52,6 +52,13 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.predict(docs, None).collect()} == {"und"}
 
 
+def test_numerals_are_no_letters(spark):
+    docs = spark.createDataFrame([(1, "½ ² Ⅷ 7_"), (2, "½ é"), (2, "½ é")], "doc_id long, text string").withColumn("score", F.lit("x"))
+    found = language_id.predict(docs, language_id.ByteTagger(["aa", "bb"])).collect()
+    assert [(r.doc_id, r.lang_pred == "und") for r in found] == [(1, True), (2, False), (2, False)] and found[1] == found[2]
+    assert language_id.predict(docs.limit(0), None).count() == 0
+
+
 def test_line_marginals_match_enumeration():
     rng = np.random.default_rng(2)
     field = quality.LineField()
