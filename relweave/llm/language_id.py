@@ -161,7 +161,7 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
 
     labelled = labelled.filter(F.col(lang_col).isNotNull())
     sample = labelled.join(F.broadcast(spread_sample(labelled, id_col, max_docs)), id_col).filter(f"{text_col} <> ''")
-    rows = sample.select(F.col(text_col).cast("binary"), lang_col).limit(2 * max_docs).mapInArrow(choose, "text binary, lang string").collect()
+    rows = sample.select(F.col(text_col).cast("binary"), lang_col).mapInArrow(choose, "text binary, lang string").limit(2 * max_docs).collect()
     if not rows:
         return None
     languages = sorted({lang for _, lang in rows})
