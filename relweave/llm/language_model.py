@@ -1,32 +1,35 @@
 """A hierarchical Pitman-Yor language model and the probability it gives to texts.
 
 Tokens are lower-cased words and one end per text. The context of a token is the
-last byte of the word before it. Each context is a restaurant: its customers are
-the tokens seen there, its tables serve words, and every table is a customer of
-the one parent restaurant that all contexts share. The parent's tables come from
-a uniform distribution over the known words and one unknown.
-
-Seating is sampled by Gibbs sweeps. A sweep takes the customers of one word at
-one context out and seats them again, given everybody else's seats; the sizes of
-all restaurants are those of the sweep before, which lets all words be reseated
-in parallel. After ``burn_in`` sweeps, predictive probabilities are averaged over
-``samples`` sweeps.
-
-On the cluster the counts of (word, context) cells are spread by word, so all
-cells of a word are together, and there are at most 256 of them. Sweeps need no
-shuffle and store nothing: their random numbers are fixed by seed, and a later
-sweep replays the earlier ones from the totals of each. Only those totals (two
-numbers a context) pass through the driver. To score a text, its tokens are
-looked up in a copy of the ``common`` most frequent words' cells that every task
-has; the others are sent to where their word's cells are.
+word before it. Each context is a restaurant: its customers are the tokens seen
+there, its tables serve words, and every table is a customer of the one parent
+restaurant that all contexts share. The parent's tables come from a uniform
+distribution over the known words and one unknown. Contexts are addressed by 16
+bits of the word's hash, so rare words share restaurants, and a word has at most
+65,536 cells (pairs of word and context) however often it occurs.
+
+Seating is sampled by Gibbs sweeps. At first the customers of a cell share one
+table. A sweep seats all customers of each cell again, one after the other (large
+crowds in groups). The sizes of the restaurants, the cell's own tables included,
+are those after the sweep before, which lets all cells be seated in parallel.
+After ``burn_in`` sweeps, predictive probabilities are averaged over ``samples``.
+
+On the cluster the cells are spread by word. Sweeps need no shuffle of them and
+store nothing: their random numbers are fixed by seed, and a later sweep replays
+the earlier ones from the totals of each. Only those totals, one number a
+context, pass through the driver. To score a text, its tokens are looked up in a
+table of the most frequent cells that every task has. The others are sent to
+where their word's cells are, and come back as one sum a text.
 
 Defined cases: a null text counts as empty (one token, the end); a null id is not
-learned from; with no training text every token is unknown.
+learned from; with no training text every token is unknown; long texts are read
+whole; equal texts score the same; other columns are ignored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -36,65 +39,85 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relweave.llm.sampling import held_out
-from relweave.llm.words import slices, text_groups
+from relweave.llm.words import mix, slices, text_groups
 from relweave.session import materialize
 from relweave.sources.tables import read_table
 
-CONTEXTS = 256
-CONTEXT_BITS = np.uint64(255)
+CONTEXT_BITS = 16
+CONTEXTS = 1 << CONTEXT_BITS
 END = np.uint64(0xE11D5A3C90B7F400)
 SINGLE_SEATS = 32
-#: Bytes of text that a task counts, and looks up, at a time.
-COUNT_BYTES, SCORE_BYTES = 16 << 20, 2 << 20
-CELLS = "part int, cells array<long>, counts array<long>"
-SCORES = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double"
-
-
-def token_cells(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(cell of every token, first token of each text and the end). A cell is the word's upper 56 bits and the context."""
-    parts, counts = [], []
-    for first, last, words, spans, begins in text_groups([t.lower() for t in texts]):
-        codes = np.frombuffer(b" ".join(t.lower() for t in texts[first:last]) + b" ", dtype=np.uint8)
-        n_texts = last - first
-        ends_at = begins[1:] + np.arange(n_texts)
-        tokens = np.empty(len(words) + n_texts, dtype=np.uint64)
-        is_word = np.ones(len(tokens), dtype=bool)
-        is_word[ends_at] = False
-        tokens[is_word], tokens[ends_at] = words, END
-        last_bytes = np.zeros(len(tokens) + 1, dtype=np.uint64)
-        last_bytes[1:][is_word] = codes[spans[1] - 1]
-        parts.append((tokens & ~CONTEXT_BITS) | last_bytes[:-1])
+#: Totals travel in pieces of this many numbers.
+PIECE = 1 << 12
+#: Bytes of text that a task counts, and looks up, at a time; and the most texts.
+COUNT_BYTES, SCORE_BYTES, SCORE_ROWS = 8 << 20, 4 << 20, 1 << 15
+CELLS = "part int, words array<long>, runs array<int>, contexts array<short>, counts array<long>"
+#: What is asked of the parts, and answered: lists with one row a batch of texts.
+LISTS = {"words": pa.int64(), "runs": pa.int32(), "contexts": pa.int16(), "owners": pa.int16(), "known": pa.int32(),
+         "base": pa.float64(), "score": pa.float32(), "doc_id": pa.int64(), "held_out": pa.bool_(), "n_tokens": pa.int64()}
+RECORDS = ("part int, batch long, words array<long>, runs array<int>, contexts array<short>, owners array<short>, known array<int>, "
+           "base array<double>, score array<float>, doc_id array<long>, held_out array<boolean>, n_tokens array<long>")
+SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+
+
+def names_of(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
+
+
+def tokens_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(word of every token, its context, first token of each text and the end)."""
+    parts, counts = [np.zeros(0, dtype=np.uint64)], [np.zeros(1, dtype=np.int64)]
+    for first, last, words, _, begins in text_groups([t.lower() for t in texts]):
+        parts.append(np.insert(words, begins[1:], END))
         counts.append(np.diff(begins) + 1)
-    sizes = np.concatenate(counts) if counts else np.zeros(0, dtype=np.int64)
-    return (np.concatenate(parts) if parts else np.zeros(0, dtype=np.uint64)), np.concatenate([[0], np.cumsum(sizes)])
+    words = np.concatenate(parts)
+    before = np.concatenate([[END], words[:-1]]) if len(words) else words
+    return words, (mix(before) >> np.uint64(64 - CONTEXT_BITS)).astype(np.uint16), np.cumsum(np.concatenate(counts))
+
+
+def add_up(words: np.ndarray, contexts: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Distinct words in order, how many cells each has, and the cells' contexts and summed counts."""
+    names, ids = np.unique(words, return_inverse=True)
+    keys = ids << CONTEXT_BITS | contexts
+    if counts is None:
+        keys, counts = np.unique(keys, return_counts=True)
+    elif len(keys):
+        order = np.argsort(keys)
+        keys = keys[order]
+        new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        keys, counts = keys[new], np.add.reduceat(counts[order], new)
+    return names, np.bincount(keys >> CONTEXT_BITS, minlength=len(names)), (keys & (CONTEXTS - 1)).astype(np.uint16), counts
+
+
+def by_part(bits: int, names: np.ndarray, runs: np.ndarray, columns: list[np.ndarray]) -> list[pa.Array]:
+    """Lists of each of ``2**bits`` parts: its words, the length of each word's run, and the runs of the columns."""
+    limits = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+    at = np.concatenate([[0], np.searchsorted(names, limits), [len(names)]])
+    within = np.concatenate([[0], np.cumsum(runs)])[at]
+    pairs = [(at, names.view(np.int64)), (at, runs.astype(np.int32)), *((within, c) for c in columns)]
+    return [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values)) for bounds, values in pairs]
 
 
-def _part_bounds(cells: np.ndarray, bits: int) -> np.ndarray:
-    """Where each of ``2**bits`` parts begins in sorted cells, and the end."""
-    limits = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
-    return np.concatenate([[0], np.searchsorted(cells, limits), [len(cells)]])
+def flat(table: pa.Table, name: str) -> np.ndarray:
+    return table[name].combine_chunks().flatten().to_numpy()
 
 
 def _count(bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, 0, COUNT_BYTES)):
-            cells, counts = np.unique(token_cells([t or b"" for t in batch.column(0).to_pylist()])[0], return_counts=True)
-            bounds = pa.array(_part_bounds(cells, bits).astype(np.int32))
-            yield pa.record_batch([pa.array(np.arange(1 << bits, dtype=np.int32)),
-                                   pa.ListArray.from_arrays(bounds, pa.array(cells.view(np.int64))),
-                                   pa.ListArray.from_arrays(bounds, pa.array(counts))], ["part", "cells", "counts"])
+            words, contexts, _ = tokens_of([t or b"" for t in batch.column(0).to_pylist()])
+            names, runs, contexts, counts = add_up(words, contexts)
+            lists = by_part(bits, names, runs, [contexts.view(np.int16), counts])
+            yield pa.record_batch([pa.array(np.arange(1 << bits, dtype=np.int32)), *lists], names_of(CELLS))
     return run
 
 
 def _merge(table: pa.Table) -> pa.Table:
     """One row for a part: its cells in order, with all counts added up."""
-    cells = table["cells"].combine_chunks().flatten().to_numpy().view(np.uint64)
-    order = np.argsort(cells)
-    cells, counts = cells[order], table["counts"].combine_chunks().flatten().to_numpy()[order]
-    new = np.flatnonzero(np.append(True, cells[1:] != cells[:-1])) if len(cells) else np.zeros(0, dtype=np.int64)
-    total = np.add.reduceat(counts, new) if len(new) else counts
-    return pa.table([table["part"][:1], pa.array([cells[new].view(np.int64)], pa.list_(pa.int64())),
-                     pa.array([total], pa.list_(pa.int64()))], names=["part", "cells", "counts"])
+    words = np.repeat(flat(table, "words"), flat(table, "runs")).view(np.uint64)
+    names, runs, contexts, counts = add_up(words, flat(table, "contexts").view(np.uint16), flat(table, "counts"))
+    lists = [pa.array([x]) for x in (names.view(np.int64), runs.astype(np.int32), contexts.view(np.int16), counts)]
+    return pa.table([table["part"][:1], *lists], names=names_of(CELLS))
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -117,238 +140,267 @@ def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.
     return out
 
 
+@dataclass
+class House:
+    """What all restaurants share: the rules, the customers of each context, and the totals after each sweep.
+
+    Totals are the tables of each context, then the parent's customers and tables.
+    """
+
+    customers: np.ndarray
+    history: list[np.ndarray] = field(default_factory=list)
+    discount: float = 0.75
+    parent_discount: float = 0.7
+    strength: float = 1.0
+    seed: int = 23
+
+    @property
+    def uniform(self) -> float:
+        """Chance of each known word, and of the unknown one, before any text is seen."""
+        return 1 / (self.history[0][-1] + 1)
+
+    def new_parent_table(self, totals: np.ndarray) -> float:
+        return (self.strength + self.parent_discount * totals[-1]) * self.uniform
+
+    def parent_chance(self, guests: np.ndarray, tables: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        return (guests - self.parent_discount * tables + self.new_parent_table(totals)) / (self.strength + totals[-2])
+
+    def new_table(self, totals: np.ndarray) -> np.ndarray:
+        return self.strength + self.discount * totals[:CONTEXTS]
+
+    def backing(self, samples: int) -> np.ndarray:
+        """By sample and context, the share of the next token that the parent decides."""
+        return np.array([self.new_table(totals) / (self.strength + self.customers) for totals in self.history[-samples:]])
+
+
 class Restaurants:
-    """Seating of all words of one part, and what it predicts."""
-
-    def __init__(self, part: int, cells: np.ndarray, counts: np.ndarray, n_types: int,
-                 discounts: tuple[float, float] = (0.7, 0.75), strength: float = 1.0, seed: int = 23):
-        self.part, self.cells, self.counts, self.seed = part, cells, counts, seed
-        self.context = (cells & CONTEXT_BITS).astype(np.int64)
-        names = cells & ~CONTEXT_BITS
-        self.first = np.flatnonzero(np.append(True, names[1:] != names[:-1])) if len(cells) else np.zeros(0, dtype=np.int64)
-        self.words = names[self.first]
-        self.word = np.repeat(np.arange(len(self.first)), np.diff(np.append(self.first, len(cells))))
-        self.uniform, self.parent_discount, self.discount = 1 / (n_types + 1), *discounts
-        self.strength = strength
-
-    def word_counts(self) -> np.ndarray:
-        return np.add.reduceat(self.counts, self.first) if len(self.first) else np.zeros(0, dtype=np.int64)
-
-    def opening(self, totals: np.ndarray) -> tuple[np.ndarray, float]:
-        """Weight of a new table in each context and in the parent. ``totals``: customers, then tables, of the contexts and the parent."""
-        return (self.strength + self.discount * totals[1, :CONTEXTS], self.strength + self.parent_discount * totals[1, CONTEXTS])
-
-    def sweeps(self, history: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """After each sweep: (tables of each cell, tables of each word in the parent, parent's probability of each word)."""
-        parent = np.full(len(self.words), self.uniform)
-        for number, totals in enumerate(history):
-            rng = np.random.default_rng([self.seed, number, self.part])
-            opening, parent_opening = self.opening(totals)
-            tables = seat(self.counts, opening[self.context] * parent[self.word], self.discount, rng)
-            guests = np.bincount(self.word, tables, len(self.words)).astype(np.int64)
-            parent_tables = seat(guests, np.full(len(guests), parent_opening * self.uniform), self.parent_discount, rng)
-            parent = (guests - self.parent_discount * parent_tables + parent_opening * self.uniform) / (
-                self.strength + max(totals[0, CONTEXTS], 1))
-            yield tables, parent_tables, parent
-
-    def totals(self, tables: np.ndarray, parent_tables: np.ndarray) -> np.ndarray:
-        out = np.zeros((2, CONTEXTS + 1))
-        out[0, :CONTEXTS] = np.bincount(self.context, self.counts, CONTEXTS)
-        out[1, :CONTEXTS] = np.bincount(self.context, tables, CONTEXTS)
-        out[:, CONTEXTS] = tables.sum(), parent_tables.sum()
-        return out
+    """The cells of all words of one part."""
+
+    def __init__(self, part: int, words: np.ndarray, runs: np.ndarray, contexts: np.ndarray, counts: np.ndarray):
+        self.part, self.words, self.contexts, self.counts = part, words, contexts, counts
+        self.word = np.repeat(np.arange(len(words)), runs)
+        self.crowded = np.flatnonzero(counts > 1)
+
+    def per_word(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.word, values, len(self.words)).astype(np.int64)
+
+    def per_context(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.contexts, values, CONTEXTS)
+
+    def seatings(self, house: House, sweeps: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """At first and after each sweep: (tables of each cell, tables and customers of each word in the parent)."""
+        tables, parent_tables = np.ones(len(self.counts)), np.ones(len(self.words))
+        guests = self.per_word(tables)
+        yield tables, parent_tables, guests
+        context, word = self.contexts[self.crowded], self.word[self.crowded]
+        for number, totals in enumerate(house.history[:sweeps]):
+            rng = np.random.default_rng([house.seed, number, self.part])
+            parent = house.parent_chance(guests, parent_tables, totals)
+            tables = np.ones(len(self.counts))
+            tables[self.crowded] = seat(self.counts[self.crowded], house.new_table(totals)[context] * parent[word], house.discount, rng)
+            guests = self.per_word(tables)
+            parent_tables = seat(guests, np.full(len(guests), house.new_parent_table(totals)), house.parent_discount, rng)
+            yield tables, parent_tables, guests
+
+    def totals(self, house: House) -> np.ndarray:
+        """This part's share of the totals after one more sweep than the house knows."""
+        *_, (tables, parent_tables, guests) = self.seatings(house, len(house.history))
+        return np.append(self.per_context(tables), [guests.sum(), parent_tables.sum()])
+
+
+def restaurants(cells: pa.Table | pa.RecordBatch) -> Restaurants:
+    """The restaurants of a row of ``CELLS``, or empty ones."""
+    if not cells.num_rows:
+        return Restaurants(0, *(np.zeros(0, dtype=t) for t in (np.uint64, np.int32, np.uint16, np.int64)))
+    words, runs, contexts, counts = (cells[k][0].values.to_numpy() for k in names_of(CELLS)[1:])
+    return Restaurants(cells["part"][0].as_py(), words.view(np.uint64), runs, contexts.view(np.uint16), counts)
 
 
 class Predictions:
-    """Averaged predictive probabilities: of seen cells, and of words (per sample) for contexts they weren't seen in."""
-
-    def __init__(self, rooms: Restaurants, history: list[np.ndarray], samples: int):
-        self.cells, self.words, self.word_counts = rooms.cells, rooms.words, rooms.word_counts()
-        self.seen = np.zeros(len(self.cells))
-        self.parent = np.zeros((samples, len(self.words)))
-        drawn = list(rooms.sweeps(history[:-1]))[-samples:]
-        self.backing, self.unknown = np.zeros((samples, CONTEXTS)), np.zeros(samples)
-        for i, ((tables, parent_tables, _), totals) in enumerate(zip(drawn, history[-samples:], strict=True)):
-            opening, parent_opening = rooms.opening(totals)
-            size = rooms.strength + totals[0]
-            guests = np.bincount(rooms.word, tables, len(self.words))
-            self.parent[i] = (guests - rooms.parent_discount * parent_tables + parent_opening * rooms.uniform) / size[CONTEXTS]
-            self.backing[i], self.unknown[i] = opening / size[:CONTEXTS], parent_opening * rooms.uniform / size[CONTEXTS]
-            self.seen += ((rooms.counts - rooms.discount * tables) / size[rooms.context]
-                          + self.backing[i, rooms.context] * self.parent[i, rooms.word]) / samples
-
-    def only(self, chosen: np.ndarray) -> Predictions:
-        """The predictions for some of the words."""
-        out = object.__new__(Predictions)
-        names = self.cells & ~CONTEXT_BITS
-        kept = chosen[np.searchsorted(self.words, names)]
-        out.cells, out.seen, out.words = self.cells[kept], self.seen[kept], self.words[chosen]
-        out.word_counts, out.parent = self.word_counts[chosen], self.parent[:, chosen]
-        out.backing, out.unknown = self.backing, self.unknown
-        return out
-
-    def look_up(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(count of the word in training, probability of the token) for each cell; unknown words count 0."""
-        names, context = cells & ~CONTEXT_BITS, (cells & CONTEXT_BITS).astype(np.int64)
-        counts, chance = np.zeros(len(cells), dtype=np.int64), (self.backing[:, context] * self.unknown[:, None]).mean(axis=0)
-        if len(self.words):
-            at = np.minimum(np.searchsorted(self.words, names), len(self.words) - 1)
-            known = np.flatnonzero(self.words[at] == names)
-            at = at[known]
-            counts[known] = self.word_counts[at]
-            chance[known] = (self.backing[:, context[known]] * self.parent[:, at]).mean(axis=0)
-            cell = np.minimum(np.searchsorted(self.cells, cells), len(self.cells) - 1)
-            seen = np.flatnonzero(self.cells[cell] == cells)
-            chance[seen] = self.seen[cell[seen]]
-        return counts, chance
-
-
-def joined(parts: list[Predictions]) -> Predictions:
-    """One table of predictions from those of disjoint parts."""
-    out = object.__new__(Predictions)
-    by_cell = np.argsort(np.concatenate([p.cells for p in parts]))
-    by_word = np.argsort(np.concatenate([p.words for p in parts]))
-    out.cells, out.seen = (np.concatenate([getattr(p, k) for p in parts])[by_cell] for k in ("cells", "seen"))
-    out.words, out.word_counts = (np.concatenate([getattr(p, k) for p in parts])[by_word] for k in ("words", "word_counts"))
-    out.parent = np.concatenate([p.parent for p in parts], axis=1)[:, by_word]
-    out.backing, out.unknown = parts[0].backing, parts[0].unknown
-    return out
+    """Predictive probabilities of one part's words, averaged over the last samples."""
+
+    def __init__(self, rooms: Restaurants, house: House, backing: np.ndarray):
+        self.words, self.backing = rooms.words, backing
+        self.word_counts = np.append(rooms.per_word(rooms.counts), 0)
+        self.keys = rooms.word << CONTEXT_BITS | rooms.contexts
+        self.own, self.parent = np.zeros(len(rooms.counts)), np.zeros((len(backing), len(self.words) + 1))
+        size = house.strength + house.customers[rooms.contexts]
+        known = len(house.history)
+        for k, (tables, parent_tables, guests) in enumerate(rooms.seatings(house, known - 1), len(backing) - known):
+            if k >= 0:
+                totals = house.history[k - len(backing)]
+                self.parent[k] = house.parent_chance(np.append(guests, 0), np.append(parent_tables, 0), totals)
+                self.own += (rooms.counts - house.discount * tables) / size / len(backing)
+
+    def look_up(self, words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(count of the word in training, probability of the token); unknown words count 0."""
+        at = np.searchsorted(self.words, words)
+        at[np.append(self.words, 0)[at] != words] = len(self.words)
+        chance = sum(share[contexts] * parent[at] for share, parent in zip(self.backing, self.parent, strict=True)) / len(self.backing)
+        keys = at << CONTEXT_BITS | contexts
+        cell = np.searchsorted(self.keys, keys)
+        seen = np.flatnonzero(np.append(self.keys, -1)[cell] == keys)
+        chance[seen] += self.own[cell[seen]]
+        return self.word_counts[at], chance
+
+
+@dataclass
+class Common:
+    """The most frequent words with their counts, and their most frequent cells with the probabilities."""
+
+    words: np.ndarray
+    counts: np.ndarray
+    keys: np.ndarray
+    chance: np.ndarray
+
+    def look_up(self, words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(count of the word, probability of the token); 0 where this table doesn't say."""
+        at = np.searchsorted(self.words, words)
+        at[np.append(self.words, 0)[at] != words] = len(self.words)
+        keys = at << CONTEXT_BITS | contexts
+        cell = np.searchsorted(self.keys, keys)
+        return np.append(self.counts, 0)[at], np.where(np.append(self.keys, -1)[cell] == keys, np.append(self.chance, 0)[cell], 0)
+
+
+def most_frequent(counts: np.ndarray, n: int) -> np.ndarray:
+    """Places of the ``n`` largest counts, in order of place."""
+    return np.sort(np.argsort(-counts, kind="stable")[:n])
+
+
+def records(part: np.ndarray, batch: np.ndarray, lists: dict[str, pa.Array]) -> pa.Table:
+    """Rows of ``RECORDS``; lists that are not given are null."""
+    columns = [lists[k].cast(pa.list_(t)) if k in lists else pa.nulls(len(part), pa.list_(t)) for k, t in LISTS.items()]
+    return pa.table([pa.array(part, pa.int32()), pa.array(batch, pa.int64()), *columns], ["part", "batch", *LISTS])
+
+
+def _add_pieces(table: pa.Table) -> pa.Table:
+    return pa.table([table["piece"][:1], pa.array([flat(table, "totals").reshape(table.num_rows, -1).sum(axis=0)])], names=["piece", "totals"])
 
 
 class Model:
-    """Counts spread over the cluster, the totals of each sweep, and the common words' predictions."""
+    """Cells spread over the cluster, the totals of each sweep, and the most frequent cells' predictions."""
 
-    def __init__(self, training: DataFrame, text_col: str = "text", burn_in: int = 3, samples: int = 3, common: int = 1 << 17):
-        spark = training.sparkSession
-        self.bits = max(6, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length())
-        self.samples = samples
-        self.counts = materialize(
+    def __init__(self, training: DataFrame, text_col: str = "text", burn_in: int = 3, samples: int = 3,
+                 common_words: int = 1 << 17, common_cells: int = 1 << 19):
+        self.spark = training.sparkSession
+        self.bits = max(6, int(self.spark.conf.get("spark.sql.shuffle.partitions")).bit_length())
+        self.cells = materialize(
             training.select(F.col(text_col).cast("binary")).mapInArrow(_count(self.bits), CELLS)
-            .filter("size(cells) > 0").groupBy("part").applyInArrow(_merge, CELLS))
-        names = F.transform("cells", lambda c: c.bitwiseAND(F.lit(-CONTEXTS)))
-        self.n_types, self.n_tokens = self.counts.agg(
-            F.coalesce(F.sum(F.size(F.array_distinct(names))), F.lit(0)),
-            F.coalesce(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)), F.lit(0))).first()
-        self.history = [np.zeros((2, CONTEXTS + 1))]
-        for _ in range(burn_in + samples):
-            self.history.append(self._sweep())
-        self.common = spark.sparkContext.broadcast(self._common(max(1, common >> self.bits)))
-
-    def rooms(self, part: int, cells: np.ndarray, counts: np.ndarray) -> Restaurants:
-        return Restaurants(part, cells.view(np.uint64), counts, self.n_types)
-
-    def _over_parts(self, job, schema: str) -> DataFrame:
-        """Run ``job(rooms)`` on every part; it returns one row."""
-        n_types = self.n_types
-
+            .filter("size(words) > 0").groupBy("part").applyInArrow(_merge, CELLS))
+        self.house = house = House(self._sum_over_parts(lambda rooms: rooms.per_context(rooms.counts), CONTEXTS))
+        for _ in range(1 + burn_in + samples):
+            house.history.append(self._sum_over_parts(lambda rooms: rooms.totals(house), CONTEXTS + 2))
+        self.n_tokens, self.n_types = int(house.customers.sum()), int(house.history[0][-1])
+        self.shared = self.spark.sparkContext.broadcast((house, house.backing(samples)))
+        self.common = self.spark.sparkContext.broadcast(self._common(common_words >> self.bits, common_cells >> self.bits))
+
+    def _over_parts(self, job: Callable[[Iterator[Restaurants]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+        """Run ``job`` in every task, on the restaurants of its parts."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for i in range(batch.num_rows):
-                    rooms = Restaurants(batch.column(0)[i].as_py(), batch.column(1)[i].values.to_numpy().view(np.uint64),
-                                        batch.column(2)[i].values.to_numpy(), n_types)
-                    yield job(rooms)
-
-        return self.counts.mapInArrow(run, schema)
-
-    def _sweep(self) -> np.ndarray:
-        history = self.history
-
-        def job(rooms: Restaurants) -> pa.RecordBatch:
-            *_, (tables, parent_tables, _) = rooms.sweeps(history)
-            return pa.record_batch([pa.array([rooms.totals(tables, parent_tables).ravel()], pa.list_(pa.float64()))], ["totals"])
-
-        rows = self._over_parts(job, "totals array<double>").select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col")).collect()
-        totals = np.zeros(2 * (CONTEXTS + 1))
-        for place, total in rows:
-            totals[place] = total
-        return totals.reshape(2, -1)
-
-    def _common(self, per_part: int) -> Predictions:
-        history, samples = self.history, self.samples
-
-        def job(rooms: Restaurants) -> pa.RecordBatch:
-            whole = Predictions(rooms, history, samples)
-            chosen = np.zeros(len(whole.words), dtype=bool)
-            chosen[np.argsort(-whole.word_counts, kind="stable")[:per_part]] = True
-            few = whole.only(chosen)
-            return pa.record_batch([pa.array([x.tobytes()]) for x in (few.cells, few.seen, few.words, few.word_counts, few.parent)],
-                                   ["cells", "seen", "words", "word_counts", "parent"])
-
-        nothing = Predictions(self.rooms(0, np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)), history, samples)
-        parts = [nothing]
-        for row in self._over_parts(job, "cells binary, seen binary, words binary, word_counts binary, parent binary").collect():
-            part = object.__new__(Predictions)
-            part.cells, part.words = (np.frombuffer(row[k], dtype=np.uint64) for k in ("cells", "words"))
-            part.seen, part.word_counts = np.frombuffer(row.seen), np.frombuffer(row.word_counts, dtype=np.int64)
-            part.parent = np.frombuffer(row.parent).reshape(samples, -1)
-            part.backing, part.unknown = nothing.backing, nothing.unknown
-            parts.append(part)
-        return joined(parts)
+            return job(restaurants(batch.slice(i, 1)) for batch in batches for i in range(batch.num_rows))
+
+        return self.cells.mapInArrow(run, schema)
+
+    def _sum_over_parts(self, numbers: Callable[[Restaurants], np.ndarray], n: int) -> np.ndarray:
+        """The sum of ``n`` numbers over all parts, added up in each task first."""
+        def job(parts: Iterator[Restaurants]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(n)
+            for rooms in parts:
+                total += numbers(rooms)
+            pieces = [total[at:at + PIECE] for at in range(0, n, PIECE)]
+            yield pa.record_batch([pa.array(range(len(pieces)), pa.int32()), pa.array(pieces)], ["piece", "totals"])
+
+        schema, out = "piece int, totals array<double>", np.zeros(n)
+        for piece, totals in self._over_parts(job, schema).groupBy("piece").applyInArrow(_add_pieces, schema).collect():
+            out[piece * PIECE:(piece + 1) * PIECE] = totals
+        return out
+
+    def _common(self, n_words: int, n_cells: int) -> Common:
+        """At most ``n_words`` words and ``n_cells`` cells of every part."""
+        shared = self.shared
+
+        def job(parts: Iterator[Restaurants]) -> Iterator[pa.RecordBatch]:
+            for rooms in parts:
+                found = Predictions(rooms, *shared.value)
+                words = most_frequent(found.word_counts[:-1], n_words)
+                place = np.full(len(rooms.words), -1)
+                place[words] = np.arange(len(words))
+                cells = np.flatnonzero(place[rooms.word] >= 0)
+                cells = cells[most_frequent(rooms.counts[cells], n_cells)]
+                _, chance = found.look_up(rooms.words[rooms.word[cells]], rooms.contexts[cells])
+                keys = place[rooms.word[cells]] << CONTEXT_BITS | rooms.contexts[cells]
+                yield pa.record_batch([pa.array([rooms.part], pa.int32()), *(pa.array([x.tobytes()]) for x in (
+                    rooms.words[words], found.word_counts[words], keys, chance))], ["part", "words", "counts", "keys", "chance"])
+
+        columns, before = [[np.zeros(0, dtype=t)] for t in (np.uint64, np.int64, np.int64, np.float64)], 0
+        rows = self._over_parts(job, "part int, words binary, counts binary, keys binary, chance binary").collect()
+        for _, *values in sorted(rows, key=lambda row: row.part):
+            words, counts, keys, chance = (np.frombuffer(v, dtype=c[0].dtype) for v, c in zip(values, columns, strict=True))
+            for column, new in zip(columns, (words, counts, keys + (before << CONTEXT_BITS), chance), strict=True):
+                column.append(new)
+            before += len(words)
+        return Common(*map(np.concatenate, columns))
 
     def score(self, docs: DataFrame, is_held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for every row."""
-        common, bits, history, samples = self.common, self.bits, self.history, self.samples
-        n_types, room = self.n_types, self.n_tokens + self.n_types + 1
-        fields = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-        names = [f.split()[0] for f in SCORES.split(", ")]
+        common, shared, bits, n_tokens = self.common, self.shared, self.bits, self.n_tokens
+        room = self.n_tokens + self.n_types + 1
 
-        def sums(owner: np.ndarray, n: int, counts: np.ndarray, chance: np.ndarray) -> list[np.ndarray]:
-            return [np.bincount(owner, counts > 0, n).astype(np.int64), np.bincount(owner, np.log10((counts + 1) / room), n).astype(float),
-                    np.bincount(owner, np.log10(chance), n).astype(float)]
+        def sums(owner: np.ndarray, n: int, counted: np.ndarray, counts: np.ndarray, done: np.ndarray, chance: np.ndarray) -> dict:
+            """By owner: known words and unigram log-probability of ``counted`` tokens, and the model's of those ``done``."""
+            return {"known": np.bincount(owner[counted], counts[counted] > 0, n).astype(np.int32),
+                    "base": np.bincount(owner[counted], np.log10((counts[counted] + 1) / room), n),
+                    "score": np.bincount(owner[done], np.log10(chance[done]), n)}
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            row = TaskContext.get().partitionId() << 36
-            for batch in (part for whole in batches for part in slices(whole, 2, SCORE_BYTES)):
+            number, parts = TaskContext.get().partitionId() << 32, np.arange(1 << bits)
+            few = (whole.slice(at, SCORE_ROWS) for whole in batches for at in range(0, whole.num_rows, SCORE_ROWS))
+            for batch in (part for rows in few for part in slices(rows, 2, SCORE_BYTES)):
                 n = batch.num_rows
-                cells, begins = token_cells([t or b"" for t in batch.column(2).to_pylist()])
+                words, contexts, begins = tokens_of([t or b"" for t in batch.column(2).to_pylist()])
                 owner = np.repeat(np.arange(n), np.diff(begins))
-                counts, chance = common.value.look_up(cells)
-                here = counts > 0
-                done = sums(owner[here], n, counts[here], chance[here])
-                cells, owner = cells[~here], owner[~here]
-                order = np.argsort(cells)
-                cells, owner = cells[order], owner[order]
-                bounds = _part_bounds(cells, bits)
-                lists = [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(x))
-                         for x in (cells.view(np.int64), owner.astype(np.int32))]
-                none = [pa.nulls(n, pa.list_(t)) for t in (pa.int64(), pa.int32())]
-                yield pa.record_batch([
-                    pa.array((np.arange(n) + row) % (1 << bits), pa.int32()), *none, pa.array(np.arange(n) + row),
-                    batch.column(0), batch.column(1), pa.array(np.diff(begins)), *map(pa.array, done)], ["part", "cells", "owners", *names])
-                yield pa.record_batch([
-                    pa.array(np.arange(1 << bits, dtype=np.int32)), *lists, pa.array(np.full(1 << bits, row)),
-                    *(pa.nulls(1 << bits, t) for t in fields[1:])], ["part", "cells", "owners", *names])
-                row += n
-
-        def answer(asked: pa.Table, counted: pa.Table) -> pa.Table:
+                counts, chance = common.value.look_up(words, contexts)
+                counted, done = counts > 0, chance > 0
+                texts = {"doc_id": batch.column(0), "held_out": batch.column(1), "n_tokens": np.diff(begins), "owners": np.arange(n)}
+                texts |= sums(owner, n, counted, counts, done, chance)
+                yield from records([number % len(parts)], [number], {
+                    k: pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), pa.array(v)) for k, v in texts.items()}).to_batches()
+                rest = np.flatnonzero(~done)
+                rest = rest[np.argsort(words[rest])]
+                names, runs = np.unique(words[rest], return_counts=True)
+                # an owner below zero says that the word itself is counted already
+                owner = np.where(counted[rest], -1 - owner[rest], owner[rest]).astype(np.int16)
+                lists = by_part(bits, names, runs, [contexts[rest].view(np.int16), owner])
+                yield from records(parts, np.full(len(parts), number), dict(zip(LISTS, lists, strict=False))).to_batches()
+                number += 1
+
+        def answer(asked: pa.Table, cells: pa.Table) -> pa.Table:
+            texts, asked = asked.filter(pa.compute.is_null(asked["words"])), asked.filter(pa.compute.is_valid(asked["words"]))
             if not asked.num_rows:
-                return pa.table([pa.array([], t) for t in fields], names=names)
-            part = asked["part"][0].as_py()
-            cells, counts = (counted[k].combine_chunks().flatten().to_numpy() for k in ("cells", "counts"))
-            predictions = Predictions(Restaurants(part, cells.view(np.uint64), counts, n_types), history, samples)
-            whole = asked.filter(pa.compute.is_null(asked["cells"])).select(names)
-            asked = asked.filter(pa.compute.is_valid(asked["cells"])).combine_chunks()
-            lists = asked["cells"].combine_chunks()
-            if not len(lists.flatten()):
-                return whole
-            row = np.repeat(asked["row"].to_numpy(), pa.compute.list_value_length(lists).to_numpy())
-            row = row + asked["owners"].combine_chunks().flatten().to_numpy()
-            rows, owner = np.unique(row, return_inverse=True)
-            found = sums(owner, len(rows), *predictions.look_up(lists.flatten().to_numpy().view(np.uint64)))
-            n = len(rows)
-            return pa.concat_tables([whole, pa.table([
-                pa.array(rows), pa.nulls(n, pa.int64()), pa.nulls(n, pa.bool_()), pa.nulls(n, pa.int64()), *map(pa.array, found)],
-                names=names)])
-
-        rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), is_held_out.alias("held_out"),
-                           F.col(text_col).cast("binary").alias("text"))
-        asked = rows.mapInArrow(scan, f"part int, cells array<long>, owners array<int>, {SCORES}")
-        answered = asked.filter("cells is null or size(cells) > 0").groupBy("part").cogroup(
-            self.counts.groupBy("part")).applyInArrow(answer, SCORES)
-        return answered.groupBy("row").agg(
-            F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
-            F.sum("n_known").alias("n_known"), F.lit(self.n_tokens).cast("long").alias("train_tokens"),
-            F.sum("base").alias("base_score"), F.sum("score").alias("score")).drop("row")
+                return texts
+            house, backing = shared.value
+            found = Predictions(restaurants(cells), house, backing)
+            words = np.repeat(flat(asked, "words"), flat(asked, "runs")).view(np.uint64)
+            counts, chance = found.look_up(words, flat(asked, "contexts").view(np.uint16))
+            marked = flat(asked, "owners").astype(np.int64)
+            batch = np.repeat(np.arange(asked.num_rows), pa.compute.list_value_length(asked["owners"]).to_numpy())
+            owners, at = np.unique(batch * SCORE_ROWS + np.where(marked < 0, -1 - marked, marked), return_inverse=True)
+            bounds = pa.array(np.searchsorted(owners, np.arange(asked.num_rows + 1) * SCORE_ROWS), pa.int32())
+            lists = {"owners": owners % SCORE_ROWS} | sums(at, len(owners), marked >= 0, counts, chance > 0, chance)
+            return pa.concat_tables([texts, records(asked["part"].to_numpy(), asked["batch"].to_numpy(), {
+                k: pa.ListArray.from_arrays(bounds, pa.array(v)) for k, v in lists.items()})])
+
+        def total(table: pa.Table) -> pa.Table:
+            ids, held, sizes = (table[k].combine_chunks().flatten() for k in ("doc_id", "held_out", "n_tokens"))
+            owners, n = flat(table, "owners"), len(ids)
+            known, base, score = (np.bincount(owners, flat(table, k), n) for k in ("known", "base", "score"))
+            return pa.table([ids, held, sizes, pa.array(known.astype(np.int64)), pa.array(np.full(n, n_tokens)), pa.array(base),
+                             pa.array(score)], names=names_of(SCORES))
+
+        rows = docs.select(F.col(id_col).cast("long"), is_held_out, F.col(text_col).cast("binary"))
+        asked = rows.mapInArrow(scan, RECORDS).filter("words is null or size(words) > 0")
+        answered = asked.groupBy("part").cogroup(self.cells.groupBy("part")).applyInArrow(answer, RECORDS)
+        return answered.groupBy("batch").applyInArrow(total, SCORES)
 
 
 def score_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,27 +113,56 @@ def test_language_model_counts_and_gain(spark):
     total, types = sum(counts.values()), len(counts)
     expected = Counter((i, held, len(ws), sum(counts[w] > 0 for w in ws), total,
                         round(sum(math.log10((counts[w] + 1) / (total + types + 1)) for w in ws), 6)) for i, held, ws in tokens)
-    for common in (64, 1 << 17):
-        found = language_model.Model(docs.filter(~back), common=common).score(docs, back).collect()
+    earlier = None
+    for common in (256, 1 << 17):
+        model = language_model.Model(docs.filter(~back), common_words=common, common_cells=2 * common)
+        found = model.score(docs.withColumn("score", F.lit("mine")), back).collect()
         assert Counter((r.doc_id, r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in found) == expected
-        new = [r for r in found if r.held_out]
+        scores = {(r.doc_id, r.n_tokens): r.score for r in found}
+        assert scores == pytest.approx(earlier or scores, rel=1e-5)
+        earlier, new = scores, [r for r in found if r.held_out]
         assert sum(r.score for r in new) > sum(r.base_score for r in new)
     empty = language_model.Model(docs.limit(0)).score(docs, back)
     assert empty.agg(F.sum("n_known"), F.count("*")).first() == (0, len(texts))
 
 
 def test_predictive_probabilities_sum_to_one():
-    cells, counts = np.unique(language_model.token_cells([b"a b a c ab b", b"b a a", b""])[0], return_counts=True)
-    types = len(np.unique(cells & ~language_model.CONTEXT_BITS))
-    rooms, history = language_model.Restaurants(0, cells, counts, types), [np.zeros((2, 257))]
+    words, contexts, begins = language_model.tokens_of([b"a b a c ab b", b"b A a", b""])
+    assert begins.tolist() == [0, 7, 11, 12] and (words[begins[1:] - 1] == language_model.END).all()
+    assert contexts[1] == contexts[3] and contexts[0] == contexts[7] == contexts[11] and words[0] == words[8]
+    rooms = language_model.Restaurants(0, *language_model.add_up(words, contexts))
+    house = language_model.House(rooms.per_context(rooms.counts))
     for _ in range(4):
-        *_, (tables, parent_tables, _) = rooms.sweeps(history)
-        history.append(rooms.totals(tables, parent_tables))
-    predictions = language_model.Predictions(rooms, history, 2)
-    unknown = np.uint64(0x123456789A00)
-    for context in (0, ord("a"), ord("b"), ord("z")):
-        cells = np.append(predictions.words, unknown) | np.uint64(context)
-        assert predictions.look_up(cells)[1].sum() == pytest.approx(1)
+        house.history.append(rooms.totals(house))
+    predictions = language_model.Predictions(rooms, house, house.backing(2))
+    every = np.append(rooms.words, np.uint64(0x123456789A00))
+    for context in [*np.unique(contexts), 7]:
+        assert predictions.look_up(every, np.full(len(every), context))[1].sum() == pytest.approx(1)
+
+
+def test_seating_matches_one_customer_at_a_time():
+    rng, runs, discount = np.random.default_rng(5), 3000, 0.75
+    for customers, weight in ((1, 2.0), (5, 0.3), (30, 4.0), (400, 1.5)):
+        plain = np.ones(runs)
+        for seated in range(1, customers):
+            plain += rng.random(runs) < weight / (weight + seated - discount * plain)
+        found = language_model.seat(np.full(runs, customers), np.full(runs, weight), discount, rng)
+        assert found.mean() == pytest.approx(plain.mean(), rel=0.06) and found.std() == pytest.approx(plain.std(), rel=0.12)
+
+
+def test_previous_word_decides(spark):
+    rng = random.Random(6)
+    after = {a: b for a, b in zip("pqrstuvw", "qrstuvwp", strict=True)}
+    texts = []
+    for i in range(300):
+        words = [rng.choice("pqrstuvw")]
+        while len(words) < 40:
+            words.append(after[words[-1]])
+        texts.append((i, " ".join(w + "-word" for w in words)))
+    docs = spark.createDataFrame([*texts, (1000, " ".join([texts[0][1]] * 20_000))], "doc_id long, text string")
+    found = language_model.Model(docs.filter("doc_id < 250")).score(docs, F.col("doc_id") >= 250).collect()
+    new = [r for r in found if r.held_out]
+    assert len(new) == 51 and all(r.score / r.n_tokens > -0.15 for r in new) and max(r.n_tokens for r in new) == 800_001
 
 
 def test_texts_with_many_lines_score_like_others(monkeypatch):
