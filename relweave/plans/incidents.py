@@ -100,6 +100,24 @@ def add_incidents(requests: DataFrame, incidents: DataFrame, airports: DataFrame
     return IncidentBatch(coded, new_airports, rejects)
 
 
+def rejected_airports(requests: DataFrame, airports: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """Airports that only rejected requests name: the first of these requests, its spelling, and how many there are.
+
+    An accepted request's airport is in the tables or joins them, so airports
+    are held against the loaded ones and the accepted requests; no ids are assigned.
+    """
+    named = check_requests(requests, as_of_year).filter("airport is not null and origin is not null").select(
+        "request_id", "reason", "airport", "origin", F.lower("airport").alias("name_key"), F.lower("origin").alias("state_key"))
+    keys = ["name_key", "state_key"]
+    rejected = named.filter("reason is not null")
+    reached = (named.filter("reason is null").select(keys)
+               .unionByName(airports.select(F.lower("airportName").alias("name_key"), F.lower("state").alias("state_key"))))
+    lost = (rejected.groupBy(keys).agg(F.min("request_id").alias("first_request_id"), F.count("*").alias("num_requests"))
+            .join(reached, keys, "left_anti"))
+    spelt = rejected.select(F.col("request_id").alias("first_request_id"), F.col("airport").alias("airportName"), F.col("origin").alias("state"))
+    return lost.join(spelt, "first_request_id").select("first_request_id", "airportName", "state", "num_requests")
+
+
 def integrity_report(incidents: DataFrame, airports: DataFrame) -> DataFrame:
     """Counts of incidents or airports breaking each rule of the star schema (all 0 when correct)."""
     lowered = airports.withColumn("_n", F.lower("airportName")).withColumn("_s", F.lower("state"))
@@ -138,6 +156,11 @@ def add_incident_airports_job(spark: SparkSession, base: str) -> DataFrame:
     return incident_batch_job(spark, base)[1].new_airports
 
 
+def incident_requests_rejected_airports_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return rejected_airports(t.incident_requests, strikes.load_strikes(t.strike_reports).airports)
+
+
 def incident_integrity_report_job(spark: SparkSession, base: str) -> DataFrame:
     load, batch = incident_batch_job(spark, base)
     incidents = load.incidents.unionByName(batch.incidents.select(*strikes.INCIDENT_COLUMNS))
@@ -190,6 +213,15 @@ added AS (
 ADD_INCIDENTS_SQL = REQUEST_TABLES_SQL + "SELECT * FROM added"
 ADD_INCIDENT_REJECTS_SQL = REQUEST_TABLES_SQL + "SELECT request_id, reason FROM checked_req WHERE reason IS NOT NULL"
 ADD_INCIDENT_AIRPORTS_SQL = REQUEST_TABLES_SQL + "SELECT * FROM new_airports"
+INCIDENT_REQUESTS_REJECTED_AIRPORTS_SQL = REQUEST_TABLES_SQL + """
+, lost AS (SELECT min(request_id) AS first_request_id, count(*) AS num_requests FROM checked_req r
+           WHERE reason IS NOT NULL AND airport IS NOT NULL AND origin IS NOT NULL AND NOT EXISTS (
+             SELECT 1 FROM (SELECT "airportName", state FROM airports UNION ALL SELECT "airportName", state FROM new_airports) a
+             WHERE lower(a."airportName") = lower(r.airport) AND lower(a.state) = lower(r.origin))
+           GROUP BY lower(airport), lower(origin))
+SELECT first_request_id, airport AS "airportName", origin AS state, num_requests
+FROM lost JOIN req ON request_id = first_request_id
+"""
 
 INCIDENT_INTEGRITY_REPORT_SQL = ADD_INCIDENTS_SQL.replace("SELECT * FROM added", """
 , all_incidents AS (SELECT rid, origin, airline, aircraft, "flightPhase", altitude, conditions, warning FROM incidents

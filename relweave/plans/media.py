@@ -476,6 +476,39 @@ def store_monthly_revenue_job(spark: SparkSession, base: str) -> DataFrame:
     return monthly_revenue(enrich_invoices(t.store_invoices, t.invoice_lines))
 
 
+def customer_retention(invoices: DataFrame) -> DataFrame:
+    """Of the customers who first bought in a month, how many bought in that month and in each later one.
+
+    A customer's months are gathered as a set, so invoices are shuffled once and
+    a customer with very many of them is combined before the shuffle. Invoices
+    without a customer or a date are left out.
+    """
+    month = F.to_date(F.trunc("invoice_date", "month"))
+    months = (invoices.filter("customer_id is not null and invoice_date is not null")
+              .groupBy("customer_id").agg(F.collect_set(month).alias("months")))
+    active = (months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+              .groupBy("cohort", "month").agg(F.count("*").alias("num_customers")))
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("num_customers"))).over(Window.partitionBy("cohort"))
+    since = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    return active.select("cohort", "month", since.alias("months_since"), size.alias("cohort_size"), "num_customers",
+                         (F.col("num_customers") / size).alias("share"))
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH b AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS month FROM store_invoices
+           WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL),
+f AS (SELECT customer_id, min(month) AS cohort FROM b GROUP BY 1),
+s AS (SELECT cohort, count(*) AS cohort_size FROM f GROUP BY 1)
+SELECT cohort, month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, cohort_size,
+       count(*) AS num_customers, count(*) / cohort_size AS share
+FROM b JOIN f USING (customer_id) JOIN s USING (cohort) GROUP BY cohort, month, cohort_size
+"""
+
+
+def customer_retention_job(spark: SparkSession, base: str) -> DataFrame:
+    return customer_retention(Tables(spark, base).store_invoices)
+
+
 # --- what sells together -------------------------------------------------------------------
 
 def albums_bought_together(lines: DataFrame, tracks: DataFrame, albums: DataFrame, k: int = 3, piece: int = 1000) -> DataFrame:

@@ -357,6 +357,30 @@ def coauthor_components(article_authors: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("AuthorID", "component", "component_size")
 
 
+def coauthor_distances(article_authors: DataFrame, source: int | None = None) -> DataFrame:
+    """Steps of shared articles from ``source`` to every linked author, and the author one step nearer (``via``).
+
+    ``source`` is the author with the most articles if not given. The search goes
+    outwards one step at a time. An article is left out once it is reached, as
+    all its authors then have their distance; so each step reads only what is
+    still unreached, and is staged. Authors out of reach have no distance.
+    """
+    links = materialize(article_authors.select("PMID", "AuthorID").filter("PMID is not null and AuthorID is not null").distinct())
+    start = links.filter(F.col("AuthorID") == source) if source is not None else (
+        links.groupBy("AuthorID").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "AuthorID"))
+    frontier = materialize(start.limit(1).select("AuthorID", F.lit(0).alias("distance"), F.lit(None).cast("long").alias("via")))
+    reached, rest, step = frontier, links, 0
+    while not frontier.isEmpty():
+        step += 1
+        articles = materialize(rest.join(frontier.select("AuthorID"), "AuthorID").groupBy("PMID").agg(F.min("AuthorID").alias("via")))
+        nearer = rest.join(articles, "PMID").groupBy("AuthorID").agg(F.min("via").alias("via"))
+        frontier = materialize(nearer.join(frontier.select("AuthorID"), "AuthorID", "left_anti")
+                               .select("AuthorID", F.lit(step).alias("distance"), "via"))
+        reached = reached.unionByName(frontier)
+        rest = materialize(rest.join(articles, "PMID", "left_anti"))
+    return article_authors.select("AuthorID").distinct().join(reached, "AuthorID", "left")
+
+
 def duplicate_pmids(records: DataFrame, parsed: DataFrame) -> DataFrame:
     """PMIDs on two or more raw records: records, distinct texts, first record, distinct files.
 
@@ -453,6 +477,10 @@ def coauthor_components_job(spark: SparkSession, base: str) -> DataFrame:
     return coauthor_components(materialize(store_job(spark, base).article_authors))
 
 
+def coauthor_distances_job(spark: SparkSession, base: str) -> DataFrame:
+    return coauthor_distances(materialize(store_job(spark, base).article_authors))
+
+
 def pub_duplicate_pmids_job(spark: SparkSession, base: str) -> DataFrame:
     records = Tables(spark, base).article_xml
     return duplicate_pmids(records, parse_article_records(records))
