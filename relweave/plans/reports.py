@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relweave.operators.sequence import carry_last
+from relweave.operators.snapshots import folder_names
 from relweave.session import materialize, work_dir
 from relweave.sources.tables import Tables
 
@@ -59,17 +60,27 @@ def store_reports(filed: DataFrame, root: str) -> None:
     """Write filed reports under ``root/year=/quarter=/customer=``, replacing only those folders.
 
     A folder name can't tell an empty customer from none, so the name is kept
-    in the data as well (``filed_for``).
+    in the data as well (``filed_for``). Every folder costs a file, however
+    small, so the folders are dealt over a fixed number of tasks, not merged into
+    few tasks by their bytes.
     """
+    tasks = int(filed.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     (filed.select("file_name", "doc_id", "content", F.col("customer").alias("filed_for"), *PARTITION_ORDER)
-     .repartition(*PARTITION_ORDER)
+     .repartition(tasks, *PARTITION_ORDER)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_ORDER).parquet(root))
 
 
 def read_reports(spark: SparkSession, root: str) -> DataFrame:
-    """The filed reports, with partition values read as text."""
-    return (spark.read.schema(REPORT_SCHEMA).parquet(root).withColumn("customer", F.col("filed_for"))
+    """The filed reports, with partition values read as text.
+
+    The customers' folders are named by a pattern, so they are listed by one
+    job together, not by one job for each quarter.
+    """
+    reader = spark.read.schema(REPORT_SCHEMA).option("basePath", root)
+    years = any(name.startswith("year=") for name in folder_names(spark, root))
+    found = reader.parquet(f"{root}/year=*/quarter=*/customer=*" if years else root)
+    return (found.withColumn("customer", F.col("filed_for"))
             .select(*REPORT_COLUMNS))
 
 

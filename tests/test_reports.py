@@ -26,6 +26,27 @@ def test_filing(spark, tmp_path):
         "customer=Acme", "customer=Bolt"]
 
 
+def test_many_small_folders_are_shared_by_tasks_and_listed_together(spark, tmp_path):
+    docs = spark.range(120).selectExpr("id as doc_id", "concat('C', id div 3) as customer", "'2021' as year",
+                                       "concat('Q', id % 3) as quarter", "encode(string(id), 'UTF-8') as content")
+    none = spark.createDataFrame([], "customer string, year string, quarter string")
+    root = tmp_path / "reports"
+    store_reports(file_reports(docs, none).filed, str(root))
+    files = list(root.glob("year=*/quarter=*/customer=*/*.parquet"))
+    assert len(files) == 120 and len({f.name.split("-")[1] for f in files}) > 1
+    context = spark.sparkContext
+    context.setJobGroup("list-reports", "list the folders of reports")
+    reports = read_reports(spark, str(root))
+    listing = context.statusTracker().getJobIdsForGroup("list-reports")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(listing) == 1
+    assert {(r.file_name, bytes(r.content)) for r in reports.collect()} == {
+        (f"C{i // 3}.2021.Q{i % 3}.pdf", str(i).encode()) for i in range(120)}
+
+    store_reports(file_reports(docs.limit(0), none).filed, str(tmp_path / "empty"))
+    assert read_reports(spark, str(tmp_path / "empty")).count() == 0
+
+
 def test_calls_on_one_busy_folder(spark):
     actions = [("store", "a"), ("lock", None), ("lock", None), ("store", "b"), ("release", None), ("store", None), ("store", "c"), ("Lock", None)] * 30
     rows = [(i, action, "A. B", "2021", "Q2", content) for i, (action, content) in enumerate(actions)]
